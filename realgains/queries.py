@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
-from realgains.operators import compare, ledger as led, matching, reports, tax
+from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
 from realgains.plans import segregate as seg
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
 
@@ -267,3 +267,64 @@ def straddling_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account symbols with dated sells on both sides of the cut-off."""
     return reports.straddling_symbols(led.sell_buckets(tradebook(spark, data_dir)))
 
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows breaking a basic rule, one row per rule."""
+    return quality.validate_trades(tradebook(spark, data_dir))
+
+
+def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines breaking a basic rule, one row per rule."""
+    return quality.validate_statements(statements(spark, data_dir))
+
+
+def unknown_statement_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines whose symbol the account never sold."""
+    return quality.unknown_statement_symbols(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def fanout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines that dating emits more than once."""
+    return quality.fanout_lines(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-term lines that dating drops."""
+    return quality.lost_lines(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def inner_marker_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger symbols with the series marker inside the name."""
+    return quality.inner_marker_symbols(tradebook(spark, data_dir))
+
+
+def quantity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement quantity per symbol against the quantity the ledger sold."""
+    return quality.quantity_reconciliation(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries received more than three days after the trade date."""
+    return quality.late_trades(tradebook(spark, data_dir))
+
+
+# --- estimates -----------------------------------------------------------------------
+
+
+def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct symbols sold per account and period."""
+    return approx.approx_distinct_symbols(tradebook(spark, data_dir))
+
+
+def approx_sell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 of single sell values per period."""
+    return approx.approx_sell_value_quantiles(tradebook(spark, data_dir))
+
+
+def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols holding a large share of all sell rows."""
+    return approx.approx_heavy_symbols(tradebook(spark, data_dir))
