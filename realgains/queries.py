@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
 from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
-from realgains.plans import segregate as seg
+from realgains.plans import ingest, segregate as seg
+from realgains.sources import uploads as up
+from realgains.sources.sinks import new_work_dir, write_table
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
 
 
@@ -273,8 +275,10 @@ def straddling_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows breaking a basic rule, one row per rule."""
-    return quality.validate_trades(tradebook(spark, data_dir))
+    """Ledger rows breaking a basic rule, one row per rule, written to a quarantine table."""
+    path = f"{new_work_dir(spark, 'quarantine')}/trades"
+    write_table(quality.validate_trades(tradebook(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,3 +332,56 @@ def approx_sell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols holding a large share of all sell rows."""
     return approx.approx_heavy_symbols(tradebook(spark, data_dir))
+
+
+# --- uploaded files -----------------------------------------------------------------
+
+
+def scan_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trades parsed from uploaded tradebook files."""
+    return up.scan_ledger_csv(uploads(spark, data_dir))
+
+
+def scan_statement_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed statement lines parsed from uploaded statement files."""
+    return up.scan_statement_tsv(uploads(spark, data_dir))
+
+
+def scan_raw_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded data cell as text under its header name."""
+    return up.raw_cells(uploads(spark, data_dir))
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header columns of every upload with their standardized names."""
+    return up.header_columns(uploads(spark, data_dir))
+
+
+def parse_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade-date text of uploaded tradebook lines and the date it names, if valid."""
+    return up.trade_date_texts(uploads(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded data lines that cannot be loaded, written to a quarantine table."""
+    path = f"{new_work_dir(spark, 'quarantine')}/lines"
+    write_table(up.bad_lines(uploads(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier upload byte for byte."""
+    return ingest.duplicate_uploads(uploads(spark, data_dir))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploads into fresh ledger, statement and quarantine tables; per-upload report."""
+    return ingest.ingest_uploads(spark, uploads(spark, data_dir), new_work_dir(spark, "ingest"))
+
+
+def merge_export_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with trades parsed from uploads upserted by trade_id, written and read back."""
+    merged = ingest.merge_trades(tradebook(spark, data_dir), up.scan_ledger_csv(uploads(spark, data_dir)))
+    path = f"{new_work_dir(spark, 'ledger')}/tradebook"
+    write_table(merged, path)
+    return spark.read.parquet(path)
