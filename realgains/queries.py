@@ -10,10 +10,12 @@ calls; the operators they compose live in ``realgains.operators`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
+from realgains.functions.columns import utc_day
 from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
-from realgains.plans import ingest, segregate as seg
+from realgains.plans import incremental, ingest, job, segregate as seg
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, write_table
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
@@ -385,3 +387,27 @@ def merge_export_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'ledger')}/tradebook"
     write_table(merged, path)
     return spark.read.parquet(path)
+
+
+# --- jobs -------------------------------------------------------------------------------
+
+
+def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, check conservation and write lines and reports; the rows written."""
+    return job.run_job(spark, tradebook(spark, data_dir), statements(spark, data_dir), new_work_dir(spark, "batch-job"))
+
+
+def recently_delivered_accounts(ledger: DataFrame, days: int = 30) -> DataFrame:
+    """Accounts with ledger rows delivered within ``days`` of the latest delivery."""
+    latest = ledger.select(F.max(utc_day("received_at"))).scalar()
+    recent = ledger.where(utc_day("received_at") > F.date_sub(latest, days))
+    return recent.select("account_id").distinct()
+
+
+def segregate_gains_by_account_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a full run, then rerun only accounts with recent deliveries; their rows."""
+    ledger, stmts = tradebook(spark, data_dir), statements(spark, data_dir)
+    store = new_work_dir(spark, "dated-store")
+    full = seg.segregate_gains(ledger, stmts)
+    incremental.store_by_account(full, f"{store}/dated_lines")
+    return incremental.rerun_accounts(spark, ledger, stmts, recently_delivered_accounts(ledger), store)
