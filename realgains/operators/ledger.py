@@ -145,6 +145,35 @@ def symbol_buckets_wide(
     )
 
 
+def wide_from_buckets(
+    buckets: DataFrame, rule: PeriodRule = STRICT_RULE, keys: Sequence[str] = ACCOUNT_KEYS
+) -> DataFrame:
+    """The ``symbol_buckets_wide`` layout rebuilt from long-form sell buckets."""
+    before = F.col("date_group") == F.lit(rule.before_label)
+    after = ~before
+
+    def pick(cond, col):
+        return F.max(F.when(cond, F.col(col)))
+
+    wide = buckets.groupBy(*keys, "symbol").agg(
+        F.coalesce(pick(before, "count"), F.lit(0)).cast("bigint").alias("before_count"),
+        pick(before, "last_trade_date").alias("before_last_date"),
+        pick(before, "total_quantity").cast(QUANTITY_SUM_TYPE).alias("before_quantity"),
+        pick(before, "total_trade_value").cast(BUCKET_VALUE_TYPE).alias("before_value"),
+        F.coalesce(pick(after, "count"), F.lit(0)).cast("bigint").alias("after_count"),
+        pick(after, "last_trade_date").alias("after_last_date"),
+        pick(after, "total_quantity").cast(QUANTITY_SUM_TYPE).alias("after_quantity"),
+        pick(after, "total_trade_value").cast(BUCKET_VALUE_TYPE).alias("after_value"),
+    )
+    return wide.select(
+        "*",
+        F.greatest("before_last_date", "after_last_date").alias("last_trade_date"),
+        F.least("before_last_date", "after_last_date").alias("past_trade_date"),
+        _null_sum("before_quantity", "after_quantity", QUANTITY_SUM_TYPE).alias("total_quantity"),
+        _null_sum("before_value", "after_value", BUCKET_VALUE_TYPE).alias("total_trade_value"),
+    )
+
+
 def _null_sum(a: str, b: str, typ: str) -> Column:
     """a + b skipping NULLs, NULL only when both are NULL (like SUM over two rows)."""
     both_null = F.col(a).isNull() & F.col(b).isNull()
@@ -200,6 +229,7 @@ __all__ = [
     "stale_trade_versions",
     "symbol_buckets_wide",
     "symbol_totals",
+    "wide_from_buckets",
     "with_period",
     "with_trade_value",
 ]
