@@ -100,9 +100,11 @@ def fanout_lines(
     statements: DataFrame, ledger: DataFrame, rule: PeriodRule = STRICT_RULE, keys: Sequence[str] = ACCOUNT_KEYS
 ) -> DataFrame:
     """Distinct lines that dating emits more than once per copy, with the count."""
-    wide, dated_st = _dated_short_term(statements, ledger, rule, keys)
-    st = dated_st.select("line_id", *keys, "term", "symbol", F.size("_dates").cast("bigint").alias("rows_per_copy"))
-    residuals = residual_amounts(dated_st, wide, keys).where(F.col("_rkey").isNotNull())
+    _, dated_st = _dated_short_term(statements, ledger, rule, keys)
+    st = dated_st.where(F.col("_line").isNotNull()).select(
+        "line_id", *keys, "term", "symbol", F.size("_dates").cast("bigint").alias("rows_per_copy")
+    )
+    residuals = residual_amounts(dated_st, keys).where(F.col("_rkey").isNotNull())
     lt = long_term_lines(statements)
     cond = [lt[k] == residuals[k] for k in keys]
     cond += [lt["symbol"] == residuals["symbol"], same_amount(cents(lt["sell_value"]), residuals["_rkey"])]
@@ -119,7 +121,7 @@ def lost_lines(
 ) -> DataFrame:
     """Distinct short-term lines that match only buckets without a date, and so vanish."""
     _, dated_st = _dated_short_term(statements, ledger, rule, keys)
-    lost = dated_st.where(F.col("_matched") & (F.size("_dates") == 0))
+    lost = dated_st.where(F.col("_line").isNotNull() & F.col("_matched") & (F.size("_dates") == 0))
     return lost.select("line_id", *keys, "symbol", "sell_value").dropDuplicates(["line_id"])
 
 

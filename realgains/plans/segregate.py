@@ -105,19 +105,22 @@ def date_short_term(
     rule: PeriodRule = STRICT_RULE,
     keys: Sequence[str] = ACCOUNT_KEYS,
 ) -> DataFrame:
-    """Short-term lines joined to their symbol's buckets, with the dating outcome.
-
-    Returns every line once with ``_matched`` (some bucket total equals the
-    sell value) and ``_dates``: the dated buckets it matched, or its fallback
-    when it matched none. A matched line whose buckets all lack a date gets
-    an empty ``_dates`` and is therefore dropped when exploded.
+    """Short-term lines full-outer-joined to their symbol's buckets, with the dating outcome.
+
+    One row per short-term line (``_line`` true) plus one row per symbol with
+    sells but no short-term line. Line rows carry ``_matched`` (some bucket
+    total equals the sell value) and ``_dates``: the dated buckets matched, or
+    the fallback when none matched. A matched line whose buckets all lack a
+    date gets an empty ``_dates`` and is dropped when exploded. Every later
+    step reads this one join, so the ledger aggregate behind ``wide`` is
+    computed and shuffled once.
     """
     w = wide.select(
         *keys, "symbol", "before_value", "before_last_date", "after_value", "after_last_date",
         "past_trade_date", "total_trade_value", "last_trade_date",
         F.lit(True).alias("_has_totals"),
     )
-    j = st.join(w, [*keys, "symbol"], "left")
+    j = st.withColumn("_line", F.lit(True)).join(w, [*keys, "symbol"], "full_outer")
     hit_before = F.coalesce(same_amount("before_value", "sell_value"), F.lit(False))
     hit_after = F.coalesce(same_amount("after_value", "sell_value"), F.lit(False))
     matched = hit_before | hit_after
@@ -134,32 +137,54 @@ def date_short_term(
         F.lit(True), past, period_label(past, rule),
         F.when(past.isNull(), F.lit(UNDATED)).otherwise(F.lit(FALLBACK)),
     )
-    dates = F.when(matched, F.filter(F.array(before, after), lambda x: x["keep"])).otherwise(F.array(fallback))
-    return j.withColumn("_matched", matched).withColumn("_dates", dates)
+    dates = (
+        F.when(F.col("_line").isNull(), F.filter(F.array(fallback), lambda x: F.lit(False)))
+        .when(matched, F.filter(F.array(before, after), lambda x: x["keep"]))
+        .otherwise(F.array(fallback))
+    )
+    unmatched = F.col("_line").isNotNull() & ~matched & F.col("_has_totals").isNotNull()
+    return j.withColumn("_matched", matched).withColumn("_dates", dates).withColumn("_unmatched", unmatched)
 
 
-def residual_amounts(
-    dated_st: DataFrame,
-    wide: DataFrame,
-    keys: Sequence[str] = ACCOUNT_KEYS,
-) -> DataFrame:
+def short_term_rows(dated_st: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The line rows of ``date_short_term``, one per date found (none for lost lines)."""
+    return dated_st.select(*columns, F.explode("_dates").alias("_d")).select(
+        *columns,
+        F.col("_d.trade_date").alias("trade_date"),
+        F.col("_d.date_group").alias("date_group"),
+        F.col("_d.match_method").alias("match_method"),
+    )
+
+
+def residual_amounts(dated_st: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
     """Residual sell totals per key, symbol and amount in cents, with multiplicity.
 
     Each unmatched short-term line of a symbol with totals contributes its
     own residual (total minus its sell value); a symbol with none contributes
     its total once. Equal residuals are counted, not repeated, so the long-term
     join touches each distinct amount once however many lines produced it.
+    Both aggregations group by key and symbol first, which the full outer
+    join already partitions by, so they add no shuffle of their own. They
+    filter only after aggregating, so all readers of the join share one plan
+    of it and the ledger aggregate behind it is computed once.
     """
-    unmatched = dated_st.where(~F.col("_matched") & F.col("_has_totals").isNotNull())
-    from_lines = unmatched.groupBy(*keys, "symbol", cents(F.col("total_trade_value") - F.col("sell_value")).alias("_rkey")).agg(
-        F.count(F.lit(1)).alias("_n"),
+    unmatched = F.col("_unmatched")
+    from_lines = dated_st.groupBy(
+        *keys, "symbol", F.when(unmatched, cents(F.col("total_trade_value") - F.col("sell_value"))).alias("_rkey")
+    ).agg(
+        F.count(F.when(unmatched, F.lit(1))).alias("_n"),
+        F.max("last_trade_date").alias("_last"),
+    ).where(F.col("_n") > 0)
+    per_symbol = dated_st.groupBy(*keys, "symbol").agg(
+        F.count(F.when(unmatched, F.lit(1))).alias("_lines"),
+        F.max("_has_totals").alias("_has_totals"),
+        F.max("total_trade_value").alias("_total"),
         F.max("last_trade_date").alias("_last"),
     )
-    untouched = wide.join(unmatched.select(*keys, "symbol"), [*keys, "symbol"], "left_anti").select(
-        *keys, "symbol", cents("total_trade_value").alias("_rkey"), F.lit(1).cast("bigint").alias("_n"),
-        F.col("last_trade_date").alias("_last"),
+    whole = per_symbol.where(F.col("_has_totals") & (F.col("_lines") == 0)).select(
+        *keys, "symbol", cents("_total").alias("_rkey"), F.lit(1).cast("bigint").alias("_n"), "_last"
     )
-    return from_lines.unionByName(untouched)
+    return from_lines.unionByName(whole)
 
 
 def date_long_term(
@@ -214,15 +239,8 @@ def segregate_from_wide(
     st = short_term_lines(statements)
     lt = long_term_lines(statements)
     dated_st = date_short_term(st, wide, rule, keys)
-    st_rows = dated_st.select(
-        *[c for c in st.columns], F.explode("_dates").alias("_d")
-    ).select(
-        *st.columns,
-        F.col("_d.trade_date").alias("trade_date"),
-        F.col("_d.date_group").alias("date_group"),
-        F.col("_d.match_method").alias("match_method"),
-    )
-    lt_rows = date_long_term(lt, residual_amounts(dated_st, wide, keys), rule, keys)
+    st_rows = short_term_rows(dated_st, st.columns)
+    lt_rows = date_long_term(lt, residual_amounts(dated_st, keys), rule, keys)
     return _result(lt_rows.withColumn("type", F.lit(LONG_TERM)), keys, None, diagnostics).unionByName(
         _result(st_rows.withColumn("type", F.lit(SHORT_TERM)), keys, None, diagnostics)
     )
@@ -241,4 +259,5 @@ __all__ = [
     "segregate_from_wide",
     "segregate_gains",
     "segregate_gains_stepwise",
+    "short_term_rows",
 ]
