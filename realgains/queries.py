@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
 from realgains.functions.columns import utc_day
 from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
-from realgains.plans import incremental, ingest, job, segregate as seg
+from realgains.plans import incremental, ingest, job, segregate as seg, subsets
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, write_table
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
@@ -411,3 +411,8 @@ def segregate_gains_by_account_partition(spark: SparkSession, data_dir: str) ->
     full = seg.segregate_gains(ledger, stmts)
     incremental.store_by_account(full, f"{store}/dated_lines")
     return incremental.rerun_accounts(spark, ledger, stmts, recently_delivered_accounts(ledger), store)
+
+
+def match_by_sell_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines matched to runs of single sells, split at the cut-off."""
+    return subsets.match_by_sell_subsets(tradebook(spark, data_dir), statements(spark, data_dir))
