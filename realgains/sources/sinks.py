@@ -24,11 +24,11 @@ RESULT_HEADER = {
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a local one only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         root = tempfile.mkdtemp(prefix="realgains-")
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
