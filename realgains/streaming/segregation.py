@@ -64,10 +64,14 @@ def start_dated_lines(
     key = ["account_id", "symbol", "date_group"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, bucket_table, key)
-        accounts = batch.select("account_id").distinct()
-        dated = date_accounts(spark, bucket_table, statements, accounts, rule)
-        incremental.replace_accounts(spark, dated, accounts, f"{store}/{DATED}")
+        batch = batch.persist()
+        try:
+            merge_into(spark, batch, bucket_table, key)
+            accounts = batch.select("account_id").distinct()
+            dated = date_accounts(spark, bucket_table, statements, accounts, rule)
+            incremental.replace_accounts(spark, dated, accounts, f"{store}/{DATED}")
+        finally:
+            batch.unpersist()
 
     writer = (
         sell_buckets(stream, rule, ACCOUNT_KEYS, marker)
