@@ -1,5 +1,20 @@
 """Reference SQL (DuckDB dialect) for the ledger operators, over the view ``tradebook``."""
 
+# The ledger with its instants as zone-less UTC timestamps, as Spark returns them.
+UTC_LEDGER = (
+    "tradebook_utc AS (SELECT * REPLACE (timezone('UTC', received_at) AS received_at, "
+    "timezone('UTC', order_execution_time) AS order_execution_time) FROM tradebook)"
+)
+
+
+def with_utc_ledger(sql: str) -> str:
+    """Read the ledger through ``tradebook_utc`` so output timestamps carry no zone."""
+    body = sql.replace("FROM tradebook", "FROM tradebook_utc").lstrip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + UTC_LEDGER + ",\n" + body[5:]
+    return "WITH " + UTC_LEDGER + "\n" + body
+
+
 _PERIOD = "CASE WHEN trade_date < DATE '2024-07-23' THEN 'Before 2024-07-23' ELSE 'After 2024-07-23' END"
 
 NORMALIZED_SYMBOLS_SQL = """
@@ -79,3 +94,11 @@ SELECT f.trade_id, l.account_id, f.versions, f.received_at AS first_received_at,
 FROM r f JOIN r l ON f.trade_id = l.trade_id AND f.rn_first = 1 AND l.rn_last = 1
 WHERE f.versions >= 2
 """
+
+NORMALIZED_SYMBOLS_SQL = with_utc_ledger(NORMALIZED_SYMBOLS_SQL)
+SELL_TRADES_SQL = with_utc_ledger(SELL_TRADES_SQL)
+PERIOD_LABELS_SQL = with_utc_ledger(PERIOD_LABELS_SQL)
+PERIOD_LABELS_INCLUSIVE_SQL = with_utc_ledger(PERIOD_LABELS_INCLUSIVE_SQL)
+TRADE_VALUES_SQL = with_utc_ledger(TRADE_VALUES_SQL)
+LATEST_TRADE_VERSIONS_SQL = with_utc_ledger(LATEST_TRADE_VERSIONS_SQL)
+STALE_TRADE_VERSIONS_SQL = with_utc_ledger(STALE_TRADE_VERSIONS_SQL)

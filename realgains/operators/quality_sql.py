@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the data-quality checks."""
 
+from realgains.operators.ledger_sql import with_utc_ledger
 from realgains.plans.segregate_sql import SEGREGATION_CTES
 
 TRADE_RULE_VIOLATIONS_SQL = r"""
@@ -13,7 +14,7 @@ WITH r AS (
    WHERE regexp_matches(symbol, '^\s|\s$') OR regexp_matches(symbol, '\p{Ll}')
   UNION ALL SELECT trade_id, received_at, account_id, 'execution_day' FROM tradebook
    WHERE order_execution_time IS NOT NULL AND trade_date IS NOT NULL
-     AND CAST(timezone('UTC', order_execution_time) AS DATE) <> trade_date
+     AND CAST(order_execution_time AS DATE) <> trade_date
 )
 SELECT DISTINCT trade_id, received_at, account_id, rule FROM r
 """
@@ -88,7 +89,10 @@ FROM c LEFT JOIN s ON c.account_id = s.account_id AND c.symbol = s.symbol
 
 LATE_TRADES_SQL = """
 SELECT DISTINCT trade_id, received_at, account_id, trade_date,
-       CAST(CAST(timezone('UTC', received_at) AS DATE) - trade_date AS INTEGER) AS lag_days
+       CAST(CAST(received_at AS DATE) - trade_date AS INTEGER) AS lag_days
 FROM tradebook
-WHERE trade_date IS NOT NULL AND CAST(timezone('UTC', received_at) AS DATE) - trade_date > 3
+WHERE trade_date IS NOT NULL AND CAST(received_at AS DATE) - trade_date > 3
 """
+
+TRADE_RULE_VIOLATIONS_SQL = with_utc_ledger(TRADE_RULE_VIOLATIONS_SQL)
+LATE_TRADES_SQL = with_utc_ledger(LATE_TRADES_SQL)
