@@ -14,9 +14,9 @@ and writes its four partitions with overwrite. Re-running a batch after a
 failure therefore rewrites the same partitions instead of appending twice, and
 re-running the whole job over the same uploads loads nothing more.
 
-Copies are found by a SHA-256 digest of the body together with its length,
-so bodies never travel through a shuffle; only the digest groups do, and
-they combine on the map side however many copies one body has.
+Copies are found by a SHA-256 digest of the body together with its length;
+only digests are grouped, and they combine on the map side however many
+copies one body has.
 """
 
 from __future__ import annotations
@@ -73,9 +73,12 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
 
     Returns ``(report, lines)``: one report row per new upload, and the data
     lines of the new uploads that are not copies, each with its reject reason.
-    The copy decision is taken on digests alone; it reaches the bodies through
-    one join on file_id, which adaptive execution broadcasts while the
-    decision table is small and shuffles beyond that.
+
+    The copy decision is taken on digests alone. Bodies meet it only through
+    one anti-join with the file ids to skip (copies and uploads already
+    logged), a set far smaller than the uploads that adaptive execution
+    broadcasts while it is small and shuffles beyond that. A copy's line
+    count is its original's, taken from this batch or from the log.
     """
     tagged = with_digest(uploads)
     slim = tagged.select("file_id", "account_id", "kind", "received_at", "body_digest")
@@ -87,17 +90,23 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
         *slim.columns,
         F.when(F.col("original_file_id") != F.col("file_id"), F.col("original_file_id")).alias("duplicate_of"),
     )
-    bodies = tagged.join(decision.select("file_id", "duplicate_of"), "file_id", "inner")
-    all_lines = up.with_reject_reason(up.upload_lines(bodies, carry=("duplicate_of",)))
-    counts = _line_counts(all_lines)
-    original = F.col("duplicate_of").isNull()
-    report = decision.join(counts, "file_id", "left").select(
+    skip = decision.where(F.col("duplicate_of").isNotNull()).select("file_id")
+    if earlier_log is not None:
+        skip = skip.unionByName(earlier_log.select("file_id"))
+    originals = tagged.join(skip, "file_id", "left_anti")
+    lines = up.with_reject_reason(up.upload_lines(originals))
+    counts = _line_counts(lines)
+    known = counts.select("file_id", "data_lines")
+    if earlier_log is not None:
+        known = known.unionByName(earlier_log.select("file_id", "data_lines"))
+    known = known.select(F.col("file_id").alias("duplicate_of"), F.col("data_lines").alias("_copy_lines"))
+    report = decision.join(counts, "file_id", "left").join(known, "duplicate_of", "left").select(
         "file_id", "account_id", "kind", "received_at", "body_digest", "duplicate_of",
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.when(original, F.coalesce("loaded_rows", F.lit(0))).otherwise(0).cast("bigint").alias("loaded_rows"),
-        F.when(original, F.coalesce("rejected_rows", F.lit(0))).otherwise(0).cast("bigint").alias("rejected_rows"),
+        F.coalesce("data_lines", "_copy_lines", F.lit(0)).cast("bigint").alias("data_lines"),
+        F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+        F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"),
     )
-    return report, all_lines.where(original)
+    return report, lines
 
 
 def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id: int) -> DataFrame:
