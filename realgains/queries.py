@@ -18,6 +18,7 @@ from realgains.operators import approx, compare, ledger as led, matching, qualit
 from realgains.plans import incremental, ingest, job, segregate as seg, subsets
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, write_table
+from realgains.streaming import tables as keyed
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
 
 
@@ -118,8 +119,10 @@ def preview_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trade_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trade: its latest delivered version."""
-    return led.latest_trade_versions(tradebook(spark, data_dir))
+    """One row per trade: its latest delivered version, merged into a keyed ledger table."""
+    target = f"{new_work_dir(spark, 'ledger')}/latest"
+    keyed.merge_into(spark, tradebook(spark, data_dir), target, ["trade_id"], combine=led.latest_trade_versions)
+    return keyed.read_keyed(spark, target)
 
 
 def stale_trade_versions(spark: SparkSession, data_dir: str) -> DataFrame:
