@@ -48,6 +48,15 @@ def scale_settings(shuffle_partitions: int, partition_bytes: int = 256 * MIB) ->
     }
 
 
+def stream_settings() -> dict[str, str]:
+    """Settings for the streams: aggregation state in RocksDB, off the JVM heap."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def apply_scale_settings(spark: SparkSession, data_paths: Iterable[str], partition_bytes: int = 256 * MIB) -> dict:
     """Size shuffle partitions from the inputs and set the runtime settings on ``spark``."""
     settings = scale_settings(shuffle_partitions_for(input_bytes(spark, data_paths), partition_bytes), partition_bytes)
@@ -56,4 +65,4 @@ def apply_scale_settings(spark: SparkSession, data_paths: Iterable[str], partiti
     return settings
 
 
-__all__ = ["apply_scale_settings", "input_bytes", "scale_settings", "shuffle_partitions_for"]
+__all__ = ["apply_scale_settings", "input_bytes", "scale_settings", "shuffle_partitions_for", "stream_settings"]

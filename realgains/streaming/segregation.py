@@ -66,7 +66,7 @@ def start_dated_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_into(spark, batch, bucket_table, key)
+            merge_into(spark, batch, bucket_table, key, bucket_by=["account_id"])
             accounts = batch.select("account_id").distinct()
             dated = date_accounts(spark, bucket_table, statements, accounts, rule)
             incremental.replace_accounts(spark, dated, accounts, f"{store}/{DATED}")
