@@ -153,8 +153,18 @@ def straddling_symbols(buckets: DataFrame, rule: PeriodRule = STRICT_RULE,
     return per_symbol.where(F.col("before_last_date").isNotNull() & F.col("after_last_date").isNotNull())
 
 
+def dating_method_summary(dated: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+    """Per key, term and match method: lines, sell value and net P&L so dated."""
+    return dated.groupBy(*keys, "type", "match_method").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sell_value").cast(AMOUNT_SUM_TYPE).alias("total_sell_value"),
+        F.sum("realized_pnl").cast(AMOUNT_SUM_TYPE).alias("total_realized_profit_and_loss"),
+    )
+
+
 __all__ = [
     "account_activity",
+    "dating_method_summary",
     "cutoff_day_sells",
     "daily_sell_value",
     "gains_by_month",

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the P&L and tax reports over the dated lines."""
 
-from realgains.plans.segregate_sql import SEGREGATION_CTES
+from realgains.plans.segregate_sql import SEGREGATION_CTES, segregation_ctes
 
 _W = "WITH " + SEGREGATION_CTES + ",\n"
 
@@ -114,3 +114,27 @@ SELECT CAST([] AS VARCHAR[]) AS missing_columns, ['date_group', 'trade_date'] AS
        count(*) FILTER (WHERE ec <> acn) = 0 AS rows_equal
 FROM g
 """
+
+_INCLUSIVE_RATES = _RATES.replace("Before 2024-07-23", "Before 23-July-2024").replace("After 2024-07-23", "After 23-July-2024")
+
+def _period_tax_total(ctes: str, rates: str) -> str:
+    body = _PERIOD_TAX_CTE.replace(_RATES, rates)
+    return "WITH " + ctes + ",\n" + body + "\nSELECT account_id, sum(tax_calculated) AS t FROM period_tax GROUP BY account_id"
+
+
+RULE_TAX_DIFFERENCE_SQL = f"""
+WITH strict AS ({_period_tax_total(SEGREGATION_CTES, _RATES)}),
+inclusive AS ({_period_tax_total(segregation_ctes("Before 23-July-2024", "After 23-July-2024", "<="), _INCLUSIVE_RATES)}),
+u AS (SELECT account_id, t AS s, 0 AS i FROM strict UNION ALL SELECT account_id, 0, t FROM inclusive)
+SELECT account_id, CAST(sum(s) AS DECIMAL(38,2)) AS tax_cutoff_day_after,
+       CAST(sum(i) AS DECIMAL(38,2)) AS tax_cutoff_day_before,
+       CAST(sum(i) - sum(s) AS DECIMAL(38,2)) AS difference
+FROM u GROUP BY account_id
+"""
+
+DATING_METHOD_SUMMARY_SQL = "WITH " + SEGREGATION_CTES + """
+SELECT account_id, type, match_method, count(*) AS lines,
+       CAST(sum(sell_value) AS DECIMAL(28,4)) AS total_sell_value,
+       CAST(sum(realized_pnl) AS DECIMAL(28,4)) AS total_realized_profit_and_loss
+FROM dated_all GROUP BY ALL
+"""

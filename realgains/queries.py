@@ -235,6 +235,19 @@ def cutoff_tax_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.cutoff_tax_impact(tax.tax_by_period(_dated(spark, data_dir)))
 
 
+def rule_tax_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, period tax with the cut-off day After against with it Before."""
+    ledger, stmts = tradebook(spark, data_dir), statements(spark, data_dir)
+    strict = tax.tax_by_period(seg.segregate_gains(ledger, stmts))
+    inclusive = tax.tax_by_period(seg.segregate_gains(ledger, stmts, rule=INCLUSIVE_RULE), rule=INCLUSIVE_RULE)
+    return tax.rule_tax_difference(strict, inclusive)
+
+
+def dating_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and term, how much was dated exactly, by fallback, by residual or not at all."""
+    return reports.dating_method_summary(segregate_gains_diagnostics(spark, data_dir))
+
+
 def undated_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and term, lines left without a date."""
     return reports.undated_gains(_dated(spark, data_dir))
