@@ -2,18 +2,19 @@
 
 The sell buckets are a streaming aggregation whose state lives in the
 checkpoint; each micro-batch merges the changed buckets into a keyed bucket
-table and then re-dates only the accounts those buckets belong to, from the
-bucket table and the static statements, replacing their rows in the
-dated-lines table. Before the first batch every statement line is stored
+table and then re-dates only the accounts those buckets belong to, replacing
+their rows in the dated-lines table. The statements are copied once into the
+store, bucketed by account like the bucket table, so re-dating reads only the
+touched accounts' buckets of both and a batch costs what its accounts hold,
+not the whole table. Before the first batch every statement line is stored
 undated, so accounts without any delivery still appear. A restart resumes
 after the last committed batch; replaying a batch rewrites the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
@@ -21,26 +22,44 @@ from realgains.operators.ledger import sell_buckets, wide_from_buckets
 from realgains.plans import incremental
 from realgains.plans.segregate import segregate_from_wide
 from realgains.sources.sinks import path_exists
-from realgains.streaming.tables import merge_into, read_keyed
+from realgains.streaming.tables import BUCKET, key_bucket, merge_into
 
 BUCKETS = "sell_buckets"
 DATED = "dated_lines"
+LINES = "statements"
+
+
+def _touched(accounts: DataFrame, bucket: Column) -> list[int]:
+    """Buckets holding ``accounts`` (at most the bucket count, so collecting is bounded)."""
+    return [r[0] for r in accounts.select(bucket.alias("b")).distinct().collect()]
 
 
 def date_accounts(
-    spark: SparkSession, bucket_table: str, statements: DataFrame, accounts: DataFrame,
-    rule: PeriodRule = STRICT_RULE, keys: Sequence[str] = ACCOUNT_KEYS,
+    spark: SparkSession, store: str, accounts: DataFrame, rule: PeriodRule = STRICT_RULE,
 ) -> DataFrame:
-    """Dated lines of ``accounts`` from the stored buckets and the statements."""
-    buckets = read_keyed(spark, bucket_table).join(accounts, list(keys), "left_semi")
-    lines = statements.join(accounts, list(keys), "left_semi")
-    return segregate_from_wide(wide_from_buckets(buckets, rule, keys), lines, rule, keys)
+    """Dated lines of ``accounts`` from the stored buckets and statement lines.
+
+    Both stored tables are partitioned by account bucket, so only the buckets
+    of the touched accounts are read.
+    """
+    bucket_parts = _touched(accounts, key_bucket(["account_id"]))
+    line_parts = _touched(accounts, incremental.account_bucket())
+    buckets = (
+        spark.read.parquet(f"{store}/{BUCKETS}").where(F.col(BUCKET).isin(bucket_parts)).drop(BUCKET)
+        .join(accounts, "account_id", "left_semi")
+    )
+    lines = (
+        spark.read.parquet(f"{store}/{LINES}").where(F.col(incremental.BUCKET).isin(line_parts))
+        .drop(incremental.BUCKET).join(accounts, "account_id", "left_semi")
+    )
+    return segregate_from_wide(wide_from_buckets(buckets, rule), lines, rule)
 
 
 def seed_undated(spark: SparkSession, statements: DataFrame, store: str, rule: PeriodRule = STRICT_RULE) -> None:
-    """Store every statement line as dated against an empty ledger, unless already stored."""
+    """Copy the statements bucketed by account and store every line undated, once."""
     if path_exists(spark, f"{store}/{DATED}"):
         return
+    incremental.store_by_account(statements, f"{store}/{LINES}")
     empty = spark.createDataFrame([], "account_id bigint, symbol string, date_group string, count bigint, "
                                   "last_trade_date date, total_quantity decimal(24,4), "
                                   "total_trade_value decimal(38,2)")
@@ -68,7 +87,7 @@ def start_dated_lines(
         try:
             merge_into(spark, batch, bucket_table, key, bucket_by=["account_id"])
             accounts = batch.select("account_id").distinct()
-            dated = date_accounts(spark, bucket_table, statements, accounts, rule)
+            dated = date_accounts(spark, store, accounts, rule)
             incremental.replace_accounts(spark, dated, accounts, f"{store}/{DATED}")
         finally:
             batch.unpersist()
