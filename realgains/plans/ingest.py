@@ -9,7 +9,9 @@ tables, each partitioned by ``batch_id``:
 ``uploads``      one report row per upload seen (the load log)
 
 A run only loads uploads absent from the log of earlier batches, recognises
-re-sent copies (same account, kind and body) against everything seen so far,
+re-sent copies (same account, kind and body) against everything seen so far
+(the log is also partitioned by a bucket of account, kind and body digest,
+so a run reads only the log buckets its own uploads fall in),
 and writes its four partitions with overwrite. Re-running a batch after a
 failure therefore rewrites the same partitions instead of appending twice, and
 re-running the whole job over the same uploads loads nothing more.
@@ -33,13 +35,27 @@ STATEMENTS = "statements"
 QUARANTINE = "quarantine"
 
 REPORT_COLUMNS = ["file_id", "account_id", "kind", "duplicate_of", "data_lines", "loaded_rows", "rejected_rows"]
+DIGEST_BUCKET = "digest_bucket"
+DIGEST_BUCKETS = 64
+# The load log, read with a fixed schema so an empty batch reads back as empty.
+LOG_SCHEMA = (
+    "file_id bigint, account_id bigint, kind string, received_at timestamp, body_digest string, "
+    "duplicate_of bigint, data_lines bigint, loaded_rows bigint, rejected_rows bigint, "
+    "batch_id int, digest_bucket int"
+)
 
 
 def with_digest(uploads: DataFrame) -> DataFrame:
-    """Add ``body_digest``: SHA-256 of the body plus its length, the identity of a copy."""
-    return uploads.withColumn(
+    """Add ``body_digest``: SHA-256 of the body plus its length, the identity of a copy.
+
+    Also ``digest_bucket``, the log partition that holds every upload with
+    the same account, kind and digest.
+    """
+    digest = uploads.withColumn(
         "body_digest", F.concat_ws(":", F.sha2(F.col("body"), 256), F.length("body").cast("string"))
     )
+    bucket = F.pmod(F.xxhash64("account_id", "kind", "body_digest"), F.lit(DIGEST_BUCKETS)).cast("int")
+    return digest.withColumn(DIGEST_BUCKET, bucket)
 
 
 def copy_origins(seen: DataFrame) -> DataFrame:
@@ -81,7 +97,7 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
     count is its original's, taken from this batch or from the log.
     """
     tagged = with_digest(uploads)
-    slim = tagged.select("file_id", "account_id", "kind", "received_at", "body_digest")
+    slim = tagged.select("file_id", "account_id", "kind", "received_at", "body_digest", DIGEST_BUCKET)
     new, seen = slim, slim
     if earlier_log is not None:
         new = slim.join(earlier_log.select("file_id"), "file_id", "left_anti")
@@ -101,7 +117,7 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
         known = known.unionByName(earlier_log.select("file_id", "data_lines"))
     known = known.select(F.col("file_id").alias("duplicate_of"), F.col("data_lines").alias("_copy_lines"))
     report = decision.join(counts, "file_id", "left").join(known, "duplicate_of", "left").select(
-        "file_id", "account_id", "kind", "received_at", "body_digest", "duplicate_of",
+        "file_id", "account_id", "kind", "received_at", "body_digest", DIGEST_BUCKET, "duplicate_of",
         F.coalesce("data_lines", "_copy_lines", F.lit(0)).cast("bigint").alias("data_lines"),
         F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
         F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"),
@@ -112,9 +128,13 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
 def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Load one batch of uploads into the tables under ``target``; return its report rows."""
     log_path = f"{target}/{LOG}"
+    uploads = uploads.persist()
     earlier = None
     if path_exists(spark, log_path):
-        earlier = spark.read.parquet(log_path).where(F.col("batch_id") < batch_id)
+        touched = [r[0] for r in with_digest(uploads).select(DIGEST_BUCKET).distinct().collect()]
+        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(
+            (F.col("batch_id") < batch_id) & F.col(DIGEST_BUCKET).isin(touched)
+        )
     report, lines = plan_batch(uploads, earlier)
     lines = lines.persist()
     part = f"batch_id={batch_id}"
@@ -124,9 +144,10 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id:
         "file_id", "account_id", "kind", "line_number", "line_text", "reason"
     )
     bad.write.mode("overwrite").parquet(f"{target}/{QUARANTINE}/{part}")
-    report.write.mode("overwrite").parquet(f"{log_path}/{part}")
+    report.write.mode("overwrite").partitionBy(DIGEST_BUCKET).parquet(f"{log_path}/{part}")
     lines.unpersist()
-    return spark.read.parquet(f"{log_path}/{part}").select(*REPORT_COLUMNS)
+    uploads.unpersist()
+    return read_log(spark, target).where(F.col("batch_id") == batch_id).select(*REPORT_COLUMNS)
 
 
 def next_batch_id(spark: SparkSession, target: str) -> int:
@@ -134,7 +155,7 @@ def next_batch_id(spark: SparkSession, target: str) -> int:
     log_path = f"{target}/{LOG}"
     if not path_exists(spark, log_path):
         return 0
-    top = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    top = read_log(spark, target).agg(F.max("batch_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
@@ -143,6 +164,11 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, target: str) -> Data
     return ingest_batch(spark, uploads, target, next_batch_id(spark, target))
 
 
+def read_log(spark: SparkSession, target: str) -> DataFrame:
+    """Every report row of the load log under ``target``."""
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{target}/{LOG}")
+
+
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """All rows of one of the tables under ``target``, every batch."""
     return spark.read.parquet(f"{target}/{table}")
@@ -184,5 +210,6 @@ __all__ = [
     "next_batch_id",
     "plan_batch",
     "read_loaded",
+    "read_log",
     "with_digest",
 ]

@@ -36,7 +36,7 @@ def start_ingest(
 
 def ingest_report(spark: SparkSession, target: str) -> DataFrame:
     """Per-upload report of every batch loaded so far."""
-    return ingest.read_loaded(spark, target, ingest.LOG).select(*ingest.REPORT_COLUMNS)
+    return ingest.read_log(spark, target).select(*ingest.REPORT_COLUMNS)
 
 
 __all__ = ["ingest_report", "start_ingest", "uploads_stream"]
