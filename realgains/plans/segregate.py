@@ -120,7 +120,7 @@ def date_short_term(
         "past_trade_date", "total_trade_value", "last_trade_date",
         F.lit(True).alias("_has_totals"),
     )
-    j = st.withColumn("_line", F.lit(True)).join(w, [*keys, "symbol"], "full_outer")
+    j = st.select("*", F.lit(True).alias("_line")).join(w, [*keys, "symbol"], "full_outer")
     hit_before = F.coalesce(same_amount("before_value", "sell_value"), F.lit(False))
     hit_after = F.coalesce(same_amount("after_value", "sell_value"), F.lit(False))
     matched = hit_before | hit_after
@@ -143,7 +143,7 @@ def date_short_term(
         .otherwise(F.array(fallback))
     )
     unmatched = F.col("_line").isNotNull() & ~matched & F.col("_has_totals").isNotNull()
-    return j.withColumn("_matched", matched).withColumn("_dates", dates).withColumn("_unmatched", unmatched)
+    return j.withColumns({"_matched": matched, "_dates": dates, "_unmatched": unmatched})
 
 
 def short_term_rows(dated_st: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -241,8 +241,8 @@ def segregate_from_wide(
     dated_st = date_short_term(st, wide, rule, keys)
     st_rows = short_term_rows(dated_st, st.columns)
     lt_rows = date_long_term(lt, residual_amounts(dated_st, keys), rule, keys)
-    return _result(lt_rows.withColumn("type", F.lit(LONG_TERM)), keys, None, diagnostics).unionByName(
-        _result(st_rows.withColumn("type", F.lit(SHORT_TERM)), keys, None, diagnostics)
+    return _result(lt_rows, keys, LONG_TERM, diagnostics).unionByName(
+        _result(st_rows, keys, SHORT_TERM, diagnostics)
     )
 
 

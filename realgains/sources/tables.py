@@ -68,19 +68,28 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(*exprs)
 
 
+def read_parquet(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """Parquet at ``path`` read with the declared schema.
+
+    Parquet resolves columns by name, so other columns are never read and a
+    missing column reads as NULL; no footer is opened to infer a schema.
+    """
+    return conform(spark.read.schema(ddl(columns)).parquet(path), columns)
+
+
 def read_tradebook(spark: SparkSession, path: str) -> DataFrame:
     """The trade ledger stored as Parquet."""
-    return conform(spark.read.parquet(path), TRADEBOOK_COLUMNS)
+    return read_parquet(spark, path, TRADEBOOK_COLUMNS)
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """Realized P&L statement lines stored as Parquet."""
-    return conform(spark.read.parquet(path), STATEMENT_COLUMNS)
+    return read_parquet(spark, path, STATEMENT_COLUMNS)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded raw files stored as Parquet."""
-    return conform(spark.read.parquet(path), UPLOAD_COLUMNS)
+    return read_parquet(spark, path, UPLOAD_COLUMNS)
 
 
 def table_path(base_dir: str, name: str) -> str:
