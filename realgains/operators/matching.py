@@ -46,7 +46,7 @@ def long_term_lines(statements: DataFrame) -> DataFrame:
     return statement_lines(statements, LONG_TERM)
 
 
-def _line_cols(lines: DataFrame, keys: Sequence[str]) -> list[str]:
+def _line_cols(lines: DataFrame) -> list[str]:
     return [c for c in lines.columns if c != "term"]
 
 
@@ -68,7 +68,7 @@ def match_short_term(st: DataFrame, buckets: DataFrame, keys: Sequence[str] = AC
     )
     joined = st.join(b, _exact_condition(st, b, keys), "inner")
     return joined.select(
-        *[st[c] for c in _line_cols(st, keys)],
+        *[st[c] for c in _line_cols(st)],
         b["last_trade_date"].alias("trade_date"),
         b["date_group"],
     )
@@ -93,7 +93,7 @@ def fallback_short_term(
     t = totals.select(*keys, "symbol", "past_trade_date")
     joined = unmatched.join(t, [*keys, "symbol"], "left")
     return joined.select(
-        *[c for c in _line_cols(unmatched, keys)],
+        *[c for c in _line_cols(unmatched)],
         F.col("past_trade_date").alias("trade_date"),
         period_label("past_trade_date", rule).alias("date_group"),
     )
@@ -151,7 +151,7 @@ def match_long_term(
     joined = lt.join(r, cond, "left")
     date = F.coalesce(r["last_trade_date"], r["past_trade_date"])
     return joined.select(
-        *[lt[c] for c in _line_cols(lt, keys)],
+        *[lt[c] for c in _line_cols(lt)],
         date.alias("trade_date"),
         period_label(r["last_trade_date"], rule).alias("date_group"),
     )

@@ -91,16 +91,16 @@ def unknown_statement_symbols(
     )
 
 
-def _dated_short_term(statements: DataFrame, ledger: DataFrame, rule: PeriodRule, keys: Sequence[str]):
+def _dated_short_term(statements: DataFrame, ledger: DataFrame, rule: PeriodRule, keys: Sequence[str]) -> DataFrame:
     wide = symbol_buckets_wide(ledger, rule, keys)
-    return wide, date_short_term(short_term_lines(statements), wide, rule, keys)
+    return date_short_term(short_term_lines(statements), wide, rule, keys)
 
 
 def fanout_lines(
     statements: DataFrame, ledger: DataFrame, rule: PeriodRule = STRICT_RULE, keys: Sequence[str] = ACCOUNT_KEYS
 ) -> DataFrame:
     """Distinct lines that dating emits more than once per copy, with the count."""
-    _, dated_st = _dated_short_term(statements, ledger, rule, keys)
+    dated_st = _dated_short_term(statements, ledger, rule, keys)
     st = dated_st.where(F.col("_line").isNotNull()).select(
         "line_id", *keys, "term", "symbol", F.size("_dates").cast("bigint").alias("rows_per_copy")
     )
@@ -120,7 +120,7 @@ def lost_lines(
     statements: DataFrame, ledger: DataFrame, rule: PeriodRule = STRICT_RULE, keys: Sequence[str] = ACCOUNT_KEYS
 ) -> DataFrame:
     """Distinct short-term lines that match only buckets without a date, and so vanish."""
-    _, dated_st = _dated_short_term(statements, ledger, rule, keys)
+    dated_st = _dated_short_term(statements, ledger, rule, keys)
     lost = dated_st.where(F.col("_line").isNotNull() & F.col("_matched") & (F.size("_dates") == 0))
     return lost.select("line_id", *keys, "symbol", "sell_value").dropDuplicates(["line_id"])
 

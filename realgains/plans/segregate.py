@@ -137,8 +137,9 @@ def date_short_term(
         F.lit(True), past, period_label(past, rule),
         F.when(past.isNull(), F.lit(UNDATED)).otherwise(F.lit(FALLBACK)),
     )
+    no_line = F.slice(F.array(fallback), 1, 0)
     dates = (
-        F.when(F.col("_line").isNull(), F.filter(F.array(fallback), lambda x: F.lit(False)))
+        F.when(F.col("_line").isNull(), no_line)
         .when(matched, F.filter(F.array(before, after), lambda x: x["keep"]))
         .otherwise(F.array(fallback))
     )
