@@ -44,18 +44,22 @@ def run_job(
     out_dir: str,
     rule: PeriodRule = STRICT_RULE,
     rates: RateSchedule = DEFAULT_RATES,
+    single_file: bool = False,
 ) -> DataFrame:
     """Date, check and write; return the rows written (none when the check fails).
 
     Writes ``dated_lines`` (CSV with the statement headers), ``tax_by_period``
-    and ``tax_whole_year`` under ``out_dir``, replacing earlier output.
+    and ``tax_whole_year`` under ``out_dir``, replacing earlier output. The
+    dated lines are written in parallel, one part file per task, each with
+    the header; ``single_file`` writes one file through a single task, which
+    only suits small runs.
     """
     shared_root(spark)
     dated = segregate_gains(ledger, statements, rule).checkpoint(eager=True)
     failed = conservation_check(dated, statements).limit(1).count() > 0
     if failed:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    write_result_csv(dated, f"{out_dir}/{DATED_LINES}")
+    write_result_csv(dated, f"{out_dir}/{DATED_LINES}", single_file=single_file)
     _write_report(tax_by_period(dated, rule, rates), f"{out_dir}/{PERIOD_REPORT}")
     _write_report(tax_whole_year(dated, rule, rates), f"{out_dir}/{YEAR_REPORT}")
     return read_result_csv(spark, f"{out_dir}/{DATED_LINES}")

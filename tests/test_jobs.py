@@ -56,3 +56,14 @@ def test_rerun_replaces_only_chosen_accounts(spark, sf01, scratch):
     others = full.where(~F.col("account_id").isin(ids))
     expected = others.unionByName(rows.select(*full.columns))
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_single_file_output(spark, sf001, scratch):
+    out = f"{scratch}/one"
+    written = job.run_job(spark, q.tradebook(spark, sf001), q.statements(spark, sf001), out, single_file=True)
+    parts = glob.glob(f"{out}/dated_lines/part-*.csv")
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].split(",") == job.result_header()
+    assert len(lines) - 1 == written.count()
