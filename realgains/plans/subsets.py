@@ -11,8 +11,9 @@ periods in proportion to sell value.
 
 Running totals are computed in two levels so a hot symbol is not funnelled
 through one task: a small per-day aggregate gives each trading day its
-offset, and running sums within a day add to it. Matching is an equi-join of
-line amounts with running totals, so no pairs of sells are enumerated.
+offset, and running sums within a day add to it. Matching is one equi-join
+of line amounts with both running totals of every sell, so no pairs of sells
+are enumerated.
 """
 
 from __future__ import annotations
@@ -87,13 +88,32 @@ def running_totals(
     )
 
 
-def _first_match(lines: DataFrame, totals: DataFrame, amount: str, before: str, count: str, keys: Sequence[str]):
+def _matches(lines: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per line id: the shortest matching prefix run and the shortest matching suffix run.
+
+    Each sell offers two candidate amounts (its running total from the oldest
+    sell and from the newest), so one equi-join on key, symbol and amount
+    finds both kinds of run.
+    """
     sym = [*keys, "symbol"]
-    t = totals.select(*sym, F.col(amount).alias("_amount"), F.col(before).alias("_bv"), F.col(count).alias("_n"),
-                      F.col("_day").alias("_edge_day"))
-    cond = [lines[c] == t[c] for c in sym] + [lines["sell_value"].cast(MATCH_TYPE) == t["_amount"]]
-    hits = lines.join(t, cond, "inner").select(lines["line_id"], "_n", "_bv", "_edge_day")
-    return hits.groupBy("line_id").agg(F.min(F.struct("_n", "_bv", "_edge_day")).alias("_m"))
+    run = F.struct(F.col("_n"), F.col("_bv"), F.col("_edge_day"))
+    candidates = totals.select(
+        *sym,
+        F.explode(F.array(
+            F.struct(F.lit("prefix").alias("kind"), F.col("upto").alias("amount"), F.col("upto_before").alias("bv"),
+                     F.col("position").alias("n"), F.col("_day").alias("day")),
+            F.struct(F.lit("suffix").alias("kind"), F.col("from_end").alias("amount"),
+                     F.col("from_end_before").alias("bv"), F.col("position_from_end").alias("n"),
+                     F.col("_day").alias("day")),
+        )).alias("_c"),
+    ).select(*sym, "_c.kind", F.col("_c.amount").alias("_amount"), F.col("_c.bv").alias("_bv"),
+             F.col("_c.n").alias("_n"), F.col("_c.day").alias("_edge_day"))
+    cond = [lines[c] == candidates[c] for c in sym] + [lines["sell_value"].cast(MATCH_TYPE) == candidates["_amount"]]
+    hits = lines.join(candidates, cond, "inner").select(lines["line_id"], "kind", "_n", "_bv", "_edge_day")
+    return hits.groupBy("line_id").agg(
+        F.min(F.when(F.col("kind") == "prefix", run)).alias("_p"),
+        F.min(F.when(F.col("kind") == "suffix", run)).alias("_s"),
+    )
 
 
 def match_by_sell_subsets(
@@ -113,14 +133,8 @@ def match_by_sell_subsets(
     """
     totals = running_totals(ledger, rule, keys, marker)
     lines = statements.dropDuplicates(["line_id"])
-    prefix = _first_match(lines, totals, "upto", "upto_before", "position", keys)
-    suffix = _first_match(lines, totals, "from_end", "from_end_before", "position_from_end", keys)
     span = totals.groupBy(*keys, "symbol").agg(F.min("first_day").alias("_first"), F.max("last_day").alias("_last"))
-    out = (
-        lines.join(prefix.withColumnRenamed("_m", "_p"), "line_id", "left")
-        .join(suffix.withColumnRenamed("_m", "_s"), "line_id", "left")
-        .join(span, [*keys, "symbol"], "left")
-    )
+    out = lines.join(_matches(lines, totals, keys), "line_id", "left").join(span, [*keys, "symbol"], "left")
     kind = F.when(F.col("_p").isNotNull(), F.lit("prefix")).when(F.col("_s").isNotNull(), F.lit("suffix")).otherwise(
         F.lit("none")
     )
