@@ -19,6 +19,7 @@ from realgains.plans import incremental, ingest, job, segregate as seg, subsets
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, write_table
 from realgains.streaming import tables as keyed
+from realgains.streaming.ledger import TRADE_ID_RANGE
 from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
 
 
@@ -121,7 +122,8 @@ def preview_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_trade_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade: its latest delivered version, merged into a keyed ledger table."""
     target = f"{new_work_dir(spark, 'ledger')}/latest"
-    keyed.merge_into(spark, tradebook(spark, data_dir), target, ["trade_id"], combine=led.latest_trade_versions)
+    keyed.merge_into(spark, tradebook(spark, data_dir), target, ["trade_id"], combine=led.latest_trade_versions,
+                     bucket_column=F.floor(F.col("trade_id") / F.lit(TRADE_ID_RANGE)))
     return keyed.read_keyed(spark, target)
 
 
