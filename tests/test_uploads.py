@@ -9,6 +9,7 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from realgains import queries as q
@@ -226,3 +227,21 @@ def test_ingest_reports_and_reruns(spark, sf01, scratch):
     again = ingest.ingest_uploads(spark, uploads, target)
     assert again.count() == 0
     assert ingest.read_loaded(spark, target, "ledger").count() == len(want)
+
+
+def test_field_split_matches_csv_module(spark):
+    """Generated lines with quoted commas, doubled quotes and empty fields."""
+    import io
+    import random
+
+    rnd = random.Random(3)
+    alphabet = ["a", "B", "7", ",", '"', " ", "&", "-", "."]
+    rows = []
+    for _ in range(300):
+        fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(rnd.randint(1, 8))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        rows.append((buf.getvalue(), fields))
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    got = [r[0] for r in df.select(up.split_fields(F.col("line"), F.lit("tradebook"))).collect()]
+    assert got == [next(csv.reader([line])) if line else [""] for line, _ in rows]
