@@ -67,3 +67,13 @@ def test_single_file_output(spark, sf001, scratch):
         lines = fh.read().splitlines()
     assert lines[0].split(",") == job.result_header()
     assert len(lines) - 1 == written.count()
+
+
+def test_command_line(spark, sf001, scratch):
+    from realgains.__main__ import job_names, main
+
+    assert "segregate_gains" in job_names() and "tradebook" not in job_names()
+    assert main(["query", "tax_by_period", sf001, f"{scratch}/report"]) == 0
+    assert spark.read.parquet(f"{scratch}/report").count() == q.tax_by_period(spark, sf001).count()
+    assert main(["job", sf001, f"{scratch}/job"]) == 0
+    assert glob.glob(f"{scratch}/job/dated_lines/part-*.csv")
