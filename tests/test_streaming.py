@@ -92,3 +92,18 @@ def test_dated_lines_stream(spark, ledger, scratch):
     run_two_legs(ledger, f"{scratch}/in", lambda: segregation.start_dated_lines(
         spark, ls.ledger_stream(spark, f"{scratch}/in/part-*"), stmts, store, f"{scratch}/ckpt"))
     same(segregation.current_dated_lines(spark, store), segregate_gains(ledger, stmts))
+
+
+def test_watermarked_daily_totals(spark, ledger, scratch):
+    out = f"{scratch}/final"
+    run_two_legs(ledger, f"{scratch}/in", lambda: ls.start_daily_sell_value_watermarked(
+        ls.ledger_stream(spark, f"{scratch}/in/part-*"), out, f"{scratch}/ckpt", lateness_days=7))
+    rows = spark.read.parquet(out).collect()
+    exact = {r.trade_date: r for r in daily_sell_value(ledger).collect()}
+    # Days are emitted once final; each is a real trading day with at most its exact sell count,
+    # fewer when rows arrived after the lateness bound.
+    assert rows
+    for r in rows:
+        assert r.trade_date in exact
+        assert r.sells <= exact[r.trade_date].sells
+        assert r.date_group == exact[r.trade_date].date_group
