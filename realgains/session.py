@@ -34,10 +34,20 @@ def shuffle_partitions_for(total_bytes: int, partition_bytes: int = 256 * MIB, m
     return max(minimum, math.ceil(total_bytes / partition_bytes))
 
 
+BROADCAST_LIMIT = "32m"
+
+
 def scale_settings(shuffle_partitions: int, partition_bytes: int = 256 * MIB) -> dict[str, str]:
-    """Settings the jobs are designed for, as configuration key and value."""
+    """Settings the jobs are designed for, as configuration key and value.
+
+    The jobs name no broadcast themselves: a join side is broadcast only when
+    its measured size (at planning, and again at run time under adaptive
+    execution) is below ``BROADCAST_LIMIT``; larger sides are shuffled.
+    """
     size = f"{partition_bytes // MIB}m"
     return {
+        "spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
