@@ -245,3 +245,29 @@ def test_field_split_matches_csv_module(spark):
     df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
     got = [r[0] for r in df.select(up.split_fields(F.col("line"), F.lit("tradebook"))).collect()]
     assert got == [next(csv.reader([line])) if line else [""] for line, _ in rows]
+
+
+def test_copies_across_batches_and_replays(spark, scratch):
+    """Made-up uploads: a later copy of an earlier upload, and the same upload delivered twice."""
+    ts = dt.datetime(2025, 4, 1, 12, 0, 0)
+    body = "Symbol\tQuantity\tBuy Value\tSell Value\tRealized P&L\nAAA\t1\t2\t3\t1\nBBB\tx\t1\t1\t0\n"
+    other = "Symbol\tQuantity\tBuy Value\tSell Value\tRealized P&L\nCCC\t1\t1\t2\t1\n"
+    first = _uploads_df(spark, [(1, 7, "pnl_short_term", "s.csv", ts, body)])
+    second = _uploads_df(spark, [
+        (2, 7, "pnl_short_term", "s-again.csv", ts + dt.timedelta(days=1), body),
+        (3, 7, "pnl_short_term", "t.csv", ts + dt.timedelta(days=2), other),
+        (1, 7, "pnl_short_term", "s.csv", ts, body),
+    ])
+    target = f"{scratch}/tables"
+    r0 = {r.file_id: r for r in ingest.ingest_batch(spark, first, target, 0).collect()}
+    r1 = {r.file_id: r for r in ingest.ingest_batch(spark, second, target, 1).collect()}
+    assert (r0[1].duplicate_of, r0[1].data_lines, r0[1].loaded_rows, r0[1].rejected_rows) == (None, 2, 1, 1)
+    assert set(r1) == {2, 3}
+    assert (r1[2].duplicate_of, r1[2].data_lines, r1[2].loaded_rows, r1[2].rejected_rows) == (1, 2, 0, 0)
+    assert (r1[3].duplicate_of, r1[3].loaded_rows) == (None, 1)
+    loaded = ingest.read_loaded(spark, target, "statements").collect()
+    assert sorted(r.symbol for r in loaded) == ["AAA", "CCC"]
+    assert [r.line_text for r in ingest.read_loaded(spark, target, "quarantine").collect()] == ["BBB\tx\t1\t1\t0"]
+    # Replaying batch 1 rewrites its own partitions and loads nothing twice.
+    ingest.ingest_batch(spark, second, target, 1)
+    assert ingest.read_loaded(spark, target, "statements").count() == 2
