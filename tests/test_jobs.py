@@ -77,3 +77,14 @@ def test_command_line(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/report").count() == q.tax_by_period(spark, sf001).count()
     assert main(["job", sf001, f"{scratch}/job"]) == 0
     assert glob.glob(f"{scratch}/job/dated_lines/part-*.csv")
+
+
+def test_rerun_that_empties_a_bucket(spark, scratch):
+    ledger, stmts = ledger_df(spark), statements_df(spark)
+    store = f"{scratch}/store"
+    incremental.store_by_account(segregate_gains(ledger, stmts), f"{store}/dated_lines", buckets=1)
+    chosen = stmts.select("account_id").distinct()
+    none_left = stmts.where(F.lit(False))
+    rows = incremental.rerun_accounts(spark, ledger, none_left, chosen, store, buckets=1)
+    assert rows.count() == 0
+    assert incremental.stored(spark, store).count() == 0
