@@ -153,3 +153,24 @@ def test_conform_selects_by_name(spark):
     typed = conform(wide, TRADEBOOK_COLUMNS)
     assert typed.columns == [c for c, _ in TRADEBOOK_COLUMNS]
     assert outcome(segregate_gains(typed, statements_df(spark))) == Counter(EXPECTED)
+
+
+def test_fanout_and_lost_lines_by_hand(spark):
+    from realgains.operators.quality import fanout_lines, lost_lines
+
+    ledger, stmts = ledger_df(spark), statements_df(spark)
+    fan = {(r.symbol, r.term, r.rows_per_copy) for r in fanout_lines(stmts, ledger).collect()}
+    assert fan == {("HHH", "short_term", 2)}
+    assert {r.symbol for r in lost_lines(stmts, ledger).collect()} == {"III"}
+
+
+def test_compare_frames_reports_missing_columns(spark):
+    from realgains.operators.compare import compare_frames
+
+    expected = spark.createDataFrame([(1, "a", 2.0), (1, "a", 2.0)], "k int, v string, extra double")
+    actual = spark.createDataFrame([(1, "a", "x")], "k int, v string, more string")
+    row = compare_frames(expected, actual).first()
+    assert (row.missing_columns, row.extra_columns) == (["extra"], ["more"])
+    assert (row.expected_rows, row.actual_rows, row.rows_equal) == (2, 1, False)
+    same = compare_frames(expected.select("k", "v"), expected.select("v", "k", "extra")).first()
+    assert (same.missing_columns, same.extra_columns, same.rows_equal) == ([], ["extra"], True)
