@@ -107,3 +107,27 @@ def test_watermarked_daily_totals(spark, ledger, scratch):
         assert r.trade_date in exact
         assert r.sells <= exact[r.trade_date].sells
         assert r.date_group == exact[r.trade_date].date_group
+
+
+def test_upload_stream_matches_batch_load(spark, scratch):
+    """Made-up uploads in two arrival legs; the second holds a copy of the first."""
+    from realgains.plans import ingest
+    from realgains.sources.tables import UPLOAD_COLUMNS
+    from realgains.streaming import uploads as us
+
+    ts = dt.datetime(2024, 8, 1, 12, 0, 0)
+    book = "trade_id,symbol,trade_date,trade_type,quantity,price\n1,AAA,2024-05-02,sell,1,10\n2,BBB,2024-13-02,sell,1,1\n"
+    stmt = "Symbol\tQuantity\tBuy Value\tSell Value\tRealized P&L\nAAA\t1\t5\t10\t5\n"
+    rows = [
+        (10, 1, "tradebook", "b.csv", ts, book),
+        (11, 1, "pnl_short_term", "s.csv", ts + dt.timedelta(hours=1), stmt),
+        (12, 1, "tradebook", "b-again.csv", dt.datetime(2025, 9, 1), book),
+    ]
+    uploads = spark.createDataFrame(rows, ddl(UPLOAD_COLUMNS))
+    target = f"{scratch}/tables"
+    run_two_legs(uploads, f"{scratch}/in", lambda: us.start_ingest(
+        spark, us.uploads_stream(spark, f"{scratch}/in/part-*"), target, f"{scratch}/ckpt"))
+    batch = ingest.ingest_uploads(spark, uploads, f"{scratch}/batch")
+    same(us.ingest_report(spark, target), batch)
+    report = {r.file_id: r for r in us.ingest_report(spark, target).collect()}
+    assert (report[12].duplicate_of, report[10].loaded_rows, report[10].rejected_rows) == (10, 1, 1)
