@@ -9,12 +9,15 @@ tables, each partitioned by ``batch_id``:
 ``uploads``      one report row per upload seen (the load log)
 
 A run only loads uploads absent from the log of earlier batches, recognises
-re-sent copies (same account, kind and body) against everything seen so far
-(the log is also partitioned by a bucket of account, kind and body digest,
-so a run reads only the log buckets its own uploads fall in),
-and writes its four partitions with overwrite. Re-running a batch after a
+re-sent copies (same account, kind and body) against everything seen so far,
+and writes its four partitions with overwrite. The log is also partitioned by
+a bucket of account, kind and body digest; a run semi-joins it with its own
+uploads' buckets, so partition pruning keeps the read to those buckets. Re-running a batch after a
 failure therefore rewrites the same partitions instead of appending twice, and
-re-running the whole job over the same uploads loads nothing more.
+re-running the whole job over the same uploads loads nothing more. The parsed
+lines are checkpointed once to the shared checkpoint folder and every output
+reads them from there, so no body is parsed twice and nothing is cached in
+executor memory.
 
 Copies are found by a SHA-256 digest of the body together with its length;
 only digests are grouped, and they combine on the map side however many
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realgains.sources import uploads as up
-from realgains.sources.sinks import path_exists
+from realgains.sources.sinks import path_exists, shared_root
 
 LOG = "uploads"
 LEDGER = "ledger"
@@ -128,15 +131,16 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
 def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Load one batch of uploads into the tables under ``target``; return its report rows."""
     log_path = f"{target}/{LOG}"
-    uploads = uploads.persist()
+    shared_root(spark)
     earlier = None
     if path_exists(spark, log_path):
-        touched = [r[0] for r in with_digest(uploads).select(DIGEST_BUCKET).distinct().collect()]
-        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(
-            (F.col("batch_id") < batch_id) & F.col(DIGEST_BUCKET).isin(touched)
+        touched = with_digest(uploads).select(DIGEST_BUCKET).distinct()
+        earlier = (
+            spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("batch_id") < batch_id)
+            .join(touched, DIGEST_BUCKET, "left_semi")
         )
     report, lines = plan_batch(uploads, earlier)
-    lines = lines.persist()
+    lines = lines.checkpoint(eager=True)
     part = f"batch_id={batch_id}"
     up.parse_ledger_lines(lines).write.mode("overwrite").parquet(f"{target}/{LEDGER}/{part}")
     up.parse_statement_lines(lines).write.mode("overwrite").parquet(f"{target}/{STATEMENTS}/{part}")
@@ -145,8 +149,6 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id:
     )
     bad.write.mode("overwrite").parquet(f"{target}/{QUARANTINE}/{part}")
     report.write.mode("overwrite").partitionBy(DIGEST_BUCKET).parquet(f"{log_path}/{part}")
-    lines.unpersist()
-    uploads.unpersist()
     return read_log(spark, target).where(F.col("batch_id") == batch_id).select(*REPORT_COLUMNS)
 
 
