@@ -24,3 +24,11 @@ def test_input_bytes_reads_metadata(spark, sf01):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+
+
+def test_stream_and_broadcast_settings():
+    streams = session.stream_settings()
+    assert streams["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+    batch = session.scale_settings(64)
+    assert batch["spark.sql.autoBroadcastJoinThreshold"] == batch["spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    assert batch["spark.sql.shuffle.partitions"] == "64"
