@@ -49,3 +49,15 @@ def test_header_helpers_and_rates(spark):
     assert [c for c, _ in STATEMENT_COLUMNS][:2] == ["line_id", "account_id"]
     rows = files.ordered(spark.createDataFrame([(2, None), (1, "b"), (1, None)], "a int, b string")).collect()
     assert [tuple(r) for r in rows] == [(1, None), (1, "b"), (2, None)]
+
+
+def test_upload_rows_from_files_are_stable(spark, scratch):
+    folder = os.path.join(scratch, "up")
+    os.makedirs(folder)
+    write(os.path.join(folder, "a.csv"), OTHER_LAYOUT)
+    write(os.path.join(folder, "b.csv"), ODD_TRADEBOOK)
+    first = {r.file_name: r for r in files.read_upload_files(spark, folder, "tradebook", 3).collect()}
+    again = {r.file_name: r.file_id for r in files.read_upload_files(spark, folder, "tradebook", 3).collect()}
+    assert len(first) == 2 and {k: v.file_id for k, v in first.items()} == again
+    assert all(r.received_at is not None and r.kind == "tradebook" for r in first.values())
+    assert [r.body for r in first.values() if r.file_name.endswith("a.csv")] == [OTHER_LAYOUT]
