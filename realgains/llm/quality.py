@@ -1,7 +1,8 @@
 """Quality rules: does a text read like trusted texts or like the raw corpus?
 
-Words and word pairs are hashed into buckets. Their frequencies in trusted
-documents and in the whole corpus make two multinomials; a document's score is
+Words, and the three characters at each word's end, are hashed into buckets.
+Their frequencies in trusted documents and in the whole corpus make two
+multinomials; a document's score is
 its mean log-likelihood ratio, and every document is held against one
 threshold. All of it is built-in functions within a row, so texts are never
 shuffled.
@@ -20,8 +21,8 @@ from realgains.llm.tables import documents
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 13
-#: Documents scoring less per word or pair than this read like the raw corpus's worse part.
-LEAST_SCORE = -0.05
+#: Documents scoring less per word and ending than this read like the raw corpus's worse part.
+LEAST_SCORE = -0.5
 #: Most trusted documents to learn from; of more, those with the smallest hashes are taken.
 MOST_TRUSTED = 100_000
 
@@ -36,11 +37,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-def windows(words: Column, size: int) -> Column:
-    """A hash of each run of ``size`` words."""
-    n = F.greatest(F.size(words) - (size - 1), F.lit(0))
-    shifted = F.arrays_zip(*(F.slice(words, k + 1, n).alias(f"w{k}") for k in range(size)))
-    return F.transform(shifted, lambda x: F.xxhash64(x))
+def hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def pairs(hashes: Column) -> Column:
+    """A hash of each two neighbours; of pairs' hashes, one of each three words."""
+    return F.zip_with(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
+        F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
+        lambda a, b: F.xxhash64(a, b),
+    )
 
 
 def repeated_words(words: Column) -> Column:
@@ -56,12 +63,16 @@ def repeated_words(words: Column) -> Column:
         total = F.aggregate(steps, F.lit(0), lambda n, x: n + x)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), total).otherwise(0)
 
-    return bind(windows(words, 3), covered)
+    return bind(bind(bind(hashes(words), pairs), pairs), covered)
+
 
+def endings(words: Column) -> Column:
+    """A hash of the last three characters of each word, apart from the hashes of words."""
+    return F.transform(words, lambda w: F.xxhash64(F.substring(w, -3, 3), F.lit(3)))
 
-def features(words: Column) -> Column:
-    """The buckets of all words and all pairs of neighbours."""
-    return F.transform(F.concat(windows(words, 1), windows(words, 2)), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+
+def bucket(hash_: Column) -> Column:
+    return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -75,8 +86,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     text = F.coalesce("text", F.lit(""))
     found = (
         docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id", "left")
-        .select("is_trusted", F.explode(features(words_of(F.col("text")))).alias("bucket"))
-        .groupBy("bucket").agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("every")).collect()
+        .select("is_trusted", F.explode(bind(words_of(F.col("text")), lambda w: F.concat(hashes(w), endings(w)))).alias("hash"))
+        .groupBy(bucket(F.col("hash")).alias("bucket")).agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("every")).collect()
     )  # at most BUCKETS rows
     trusted_n, every_n = sum(r.trusted for r in found) + BUCKETS, sum(r.every for r in found) + BUCKETS
     weights = [math.log(every_n / trusted_n) if trusted_n > BUCKETS else 0.0] * BUCKETS
@@ -100,13 +111,15 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, least_score: float = LE
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
+    def total(hashed: Column) -> Column:
+        return F.aggregate(hashed, F.lit(0.0), lambda s, h: s + F.get(weights, bucket(h)))
+
     def measure(words: Column) -> Column:
-        mean = bind(features(words), lambda f: F.aggregate(f, F.lit(0.0), lambda s, b: s + F.get(weights, b)) / F.greatest(F.size(f), F.lit(1)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            mean.alias("score"),
+            ((total(hashes(words)) + total(endings(words))) / F.greatest(2 * F.size(words), F.lit(1))).alias("score"),
         )
 
     n_symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
