@@ -106,6 +106,30 @@ def _blocks(counts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(counts)], strict=True))
 
 
+def add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two arrays of counts, as long as the longer one."""
+    total = np.zeros(max(len(a), len(b)), np.int64)
+    total[: len(a)] += a
+    total[: len(b)] += b
+    return total
+
+
+def sum_counts(tasks: DataFrame, groups: int = 8) -> np.ndarray:
+    """The sum of all rows' ``counts``: each of ``groups`` tasks adds its rows up, and the driver adds those sums."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for counts in batch.column(0):
+                total = add_counts(total, counts.values.to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+    total = np.zeros(1, np.int64)
+    for row in tasks.select("counts").repartition(groups).mapInArrow(add, "total binary").collect():
+        total = add_counts(total, np.frombuffer(row.total, np.int64))
+    return total
+
+
 def tokenize_in_order(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Blocks of ids in ascending order of doc_id, and a row with the task's counts of each id."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -114,9 +138,7 @@ def tokenize_in_order(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         part, before, seen = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         for batch in slices(batches):
             ids, counts = encoder(tokenizer_path).encode(batch.column(1).to_pylist())
-            found = np.bincount(ids, minlength=len(seen))
-            found[: len(seen)] += seen
-            seen = found
+            seen = add_counts(seen, np.bincount(ids))
             narrow = ids.astype("<u2" if not len(ids) or ids.max() < 1 << 16 else "<u4")
             ends = np.cumsum(counts)
             for a, b in _blocks(counts):
@@ -160,14 +182,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     for r in totals:
         sizes[r.part + 1] += r.start
     before = np.cumsum(sizes)
-    seen = (
-        tokens.where("ids is null").select(F.posexplode("counts").alias("id", "n")).where("n > 0")
-        .groupBy("id").agg(F.sum("n").alias("n")).collect()
-    )  # no more rows than the vocabulary has ids
-    counts = np.zeros(max([0, *(r.id for r in seen)]) + 1, np.int64)
-    for r in seen:
-        counts[r.id] = r.n
-    lengths = code_lengths(counts)
+    lengths = code_lengths(sum_counts(tokens.where("ids is null")))
     spark = docs.sparkSession
     spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").write.parquet(f"{path}/code")
     codes = canonical_codes(lengths)

@@ -19,6 +19,17 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Signs that may follow a word: a run of them is a piece of its own.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 class _Words(dict):
     """Numbers words in order of appearance; 0 stands for one that a space does not start."""
 
@@ -66,9 +77,11 @@ class TextEncoder:
             and not kind.get("normalizer")
             and not kind.get("post_processor")
         )
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
         self._forget()
 
     def _forget(self) -> None:
+        self.signs: dict[str, list[int]] = {}
         self.new = _New()
         self.first, self.later = _Words(self.new, ""), _Words(self.new, " ")
         self.ids = np.array([self.end_id], np.uint32)  # of word 0, which stands for the end as well
@@ -105,13 +118,26 @@ class TextEncoder:
 
     def _learn(self) -> None:
         if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
+            found = list(map(self._word_ids, self.new))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.new.count_before += len(self.new)
             self.new.clear()
 
+    def _word_ids(self, word: str) -> list[int]:
+        """Ids of a word: letters, and signs after them, go to the model straight."""
+        letters = word.rstrip(SIGNS)
+        if not letters[letters[:1] == " " :].isalpha():
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = [t.id for t in self.merge(letters.encode().decode("latin-1").translate(self.letters))]
+        if len(letters) < len(word):
+            signs = word[len(letters) :]
+            if signs not in self.signs:
+                self.signs[signs] = self.tokenizer.encode(signs, add_special_tokens=False).ids
+            ids += self.signs[signs]
+        return ids
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
