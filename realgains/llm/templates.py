@@ -9,10 +9,9 @@ dropped from the texts. All of it is built-in functions, joins and groupings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realgains.llm.quality import words_of
 from realgains.llm.tables import documents, save
 
 FIELD = "<*>"
@@ -20,18 +19,20 @@ FIELD = "<*>"
 DEPTH = 3
 
 
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)
-
-
 def split_lines(docs: DataFrame) -> DataFrame:
-    """A row per line that has a word: its document, number, length, place in the tree and masked text."""
+    """A row per line that has a word: its document, number, length, masked text and place in the tree.
+
+    Words are what single spaces separate.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "text_hash", "line_no", F.length("line").alias("size"), words_of(_masked(F.col("line"))).alias("words"))
-    return words.where(F.size("words") > 0).withColumns({
-        "place": F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)), "line": F.xxhash64("words"),
-    })
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", FIELD)).otherwise(F.col("line"))
+    spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    return (
+        lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+        .select("doc_id", "text_hash", "line_no", F.length("line").alias("size"), masked.alias("masked"))
+        .withColumns({"place": F.xxhash64(spaces, F.substring_index("masked", " ", DEPTH)), "line": F.xxhash64("masked")})
+    )
 
 
 def in_documents(rows: DataFrame, key: str, least: int) -> DataFrame:
@@ -47,7 +48,7 @@ def generalise(lines: DataFrame, agreement: float = 0.5, similarity: float = 0.7
     and they are at least ``similarity`` of its words; else it is a template
     of its own.
     """
-    distinct = save(lines.groupBy("place", "line").agg(F.first("words").alias("words"), F.count("*").alias("n")), "distinct-lines")
+    distinct = save(lines.groupBy("place", "line").agg(F.split(F.first("masked"), " ").alias("words"), F.count("*").alias("n")), "distinct-lines")
     fields = (
         distinct.select("place", "n", F.posexplode("words").alias("at", "word"))
         .groupBy("place", "at", "word").agg(F.sum("n").alias("n"))
@@ -73,7 +74,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 20, most_droppe
     """
     docs = docs.drop("n_dropped_lines")
     lines = split_lines(docs)
-    slim = save(lines.drop("words"), "lines")
+    slim = save(lines.drop("masked"), "lines")
     busy = save(in_documents(slim, "place", least_documents), "busy-places")
     templates = save(generalise(lines.join(busy, "place", "left_semi")), "templates")
     placed = slim.join(templates, "line")
