@@ -16,11 +16,13 @@ from realgains.llm.components import connected_components
 from realgains.llm.tables import documents, save, slices
 
 #: Fingerprints compared at once: a tile's side.
-TILE = 1024
-#: Largest expected number of fingerprints with the same population counts in one group.
-GROUP = 4096
-#: The share of random fingerprints in the fullest group, when counts are taken over 1, 2, 4 or 8 parts.
-FULLEST = {1: 0.1, 2: 0.02, 4: 1.5e-3, 8: 3.1e-5}
+TILE = 512
+#: Most fingerprints expected with the same population counts.
+GROUP = 1 << 15
+#: The share of random fingerprints with the most frequent counts, by the number of parts that are counted.
+FULLEST = {2: 0.02, 4: 1.5e-3, 8: 3.1e-5}
+#: Rows that one call compares, group by group.
+LOT = 1 << 19
 
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -115,11 +117,11 @@ def near_pairs(prints: DataFrame, bits: int) -> DataFrame:
     """
     n = prints.count()
     parts = next((p for p, share in FULLEST.items() if n * share <= GROUP), 8)
-    salts = max(1, round(n * FULLEST[parts] / (16 * GROUP)))
+    salts = max(1, round(n * FULLEST[parts] / GROUP))
     width, radix = 64 // parts, 64 + 2 * bits + 1
     steps = [d for d in product(range(-bits, bits + 1), repeat=parts) if sum(map(abs, d)) <= bits]
     steps = [sum(x * radix**k for k, x in enumerate(d)) for d in steps]
-    count = [F.bit_count(F.shiftrightunsigned("fp", width * k).bitwiseAND(F.lit((1 << width) - 1 if parts > 1 else -1))) for k in range(parts)]
+    count = [F.bit_count(F.shiftrightunsigned("fp", width * k).bitwiseAND(F.lit((1 << width) - 1))) for k in range(parts)]
     tile = sum((c.cast("long") + bits) * radix**k for k, c in enumerate(count))
     spread = (
         prints.select("fp", tile.alias("tile"), F.pmod(F.xxhash64("fp"), F.lit(salts)).alias("salt"))
@@ -129,13 +131,23 @@ def near_pairs(prints: DataFrame, bits: int) -> DataFrame:
         .select("fp", (F.col("own") <= F.col("met")).alias("is_left"), F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"))
     )
 
-    def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        fp, is_left = pdf.fp.to_numpy().view(np.uint64), pdf.is_left.to_numpy()
-        alone = pdf.x.iloc[0] == pdf.y.iloc[0]
-        a, b = link_tiles(fp[is_left], None if alone else fp[~is_left], bits) if alone or not is_left.all() else (fp[:0], fp[:0])
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+    lots = 1 + n * len(steps) * salts // LOT
 
-    return spread.groupBy("x", "y").applyInPandas(link, "a long, b long")
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf.x.to_numpy(), pdf.y.to_numpy()
+        order = np.lexsort((~pdf.is_left.to_numpy(), y, x))
+        x, y, is_left, fp = x[order], y[order], pdf.is_left.to_numpy()[order], pdf.fp.to_numpy().view(np.uint64)[order]
+        starts = np.flatnonzero((np.diff(x, prepend=x[0] - 1) != 0) | (np.diff(y, prepend=y[0] - 1) != 0))
+        found = []
+        for a, b, n_left in zip(starts, [*starts[1:], len(x)], np.add.reduceat(is_left, starts, dtype=np.int64), strict=True):
+            if x[a] == y[a]:
+                found.append(link_tiles(fp[a:b], None, bits))
+            elif 0 < n_left < b - a:
+                found.append(link_tiles(fp[a : a + n_left], fp[a + n_left : b], bits))
+        return pd.DataFrame({k: np.concatenate([f[i] for f in found] or [fp[:0]]).view(np.int64) for i, k in enumerate("ab")})
+
+    lot = F.pmod(F.xxhash64("x", "y"), F.lit(lots))
+    return spread.groupBy(lot.alias("lot")).applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, bits: int = 2) -> DataFrame:
