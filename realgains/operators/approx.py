@@ -9,6 +9,7 @@ one partial count per distinct symbol, and the total is a scalar subquery.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,11 +36,15 @@ def approx_distinct_symbols(
     marker: str = BE_MARKER,
     relative_error: float = 0.01,
 ) -> DataFrame:
-    """Estimated distinct normalized symbols sold per key and period."""
+    """Estimated distinct normalized symbols sold per key and period.
+
+    The sketch keeps few symbols as a list, so an account with few costs little.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_error))))
     return (
         _sells(ledger, rule, marker)
         .groupBy(*keys, "date_group")
-        .agg(F.approx_count_distinct("symbol", rsd=relative_error).cast("bigint").alias("distinct_symbols"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", size)).cast("bigint").alias("distinct_symbols"))
     )
 
 

@@ -26,7 +26,7 @@ copies one body has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realgains.sources import uploads as up
@@ -71,10 +71,10 @@ def copy_origins(seen: DataFrame) -> DataFrame:
 
 def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads repeating an earlier upload of the same account and kind byte for byte."""
+    same = Window.partitionBy("account_id", "kind", "body_digest")
     tagged = with_digest(uploads).select("file_id", "account_id", "kind", "received_at", "body_digest")
-    origins = copy_origins(tagged)
-    joined = tagged.join(origins, ["account_id", "kind", "body_digest"], "inner")
-    return joined.where(F.col("file_id") != F.col("original_file_id")).select(
+    first = F.min(F.struct("received_at", "file_id")).over(same)
+    return tagged.withColumn("original_file_id", first.file_id).where(F.col("file_id") != F.col("original_file_id")).select(
         "file_id", "account_id", "kind", "original_file_id"
     )
 
@@ -87,7 +87,7 @@ def _line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None, keep: bool = False) -> tuple[DataFrame, DataFrame]:
     """Report rows and checked data lines of the uploads new to ``earlier_log``.
 
     Returns ``(report, lines)``: one report row per new upload, and the data
@@ -97,7 +97,9 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
     one anti-join with the file ids to skip (copies and uploads already
     logged), a set far smaller than the uploads that adaptive execution
     broadcasts while it is small and shuffles beyond that. A copy's line
-    count is its original's, taken from this batch or from the log.
+    count is its original's, taken from this batch or from the log. With
+    ``keep`` the lines are checkpointed first, so that counting them does not
+    parse the bodies again.
     """
     tagged = with_digest(uploads)
     slim = tagged.select("file_id", "account_id", "kind", "received_at", "body_digest", DIGEST_BUCKET)
@@ -114,6 +116,8 @@ def plan_batch(uploads: DataFrame, earlier_log: DataFrame | None) -> tuple[DataF
         skip = skip.unionByName(earlier_log.select("file_id"))
     originals = tagged.join(skip, "file_id", "left_anti")
     lines = up.with_reject_reason(up.upload_lines(originals))
+    if keep:
+        lines = lines.checkpoint(eager=True)
     counts = _line_counts(lines)
     known = counts.select("file_id", "data_lines")
     if earlier_log is not None:
@@ -139,8 +143,7 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, target: str, batch_id:
             spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("batch_id") < batch_id)
             .join(touched, DIGEST_BUCKET, "left_semi")
         )
-    report, lines = plan_batch(uploads, earlier)
-    lines = lines.checkpoint(eager=True)
+    report, lines = plan_batch(uploads, earlier, keep=True)
     part = f"batch_id={batch_id}"
     up.parse_ledger_lines(lines).write.mode("overwrite").parquet(f"{target}/{LEDGER}/{part}")
     up.parse_statement_lines(lines).write.mode("overwrite").parquet(f"{target}/{STATEMENTS}/{part}")

@@ -16,7 +16,7 @@ from realgains.config import DEFAULT_RATES, STRICT_RULE, PeriodRule, RateSchedul
 from realgains.operators.compare import conservation_check
 from realgains.operators.tax import tax_by_period, tax_whole_year
 from realgains.plans.segregate import segregate_gains
-from realgains.sources.sinks import RESULT_HEADER, shared_root, write_result_csv
+from realgains.sources.sinks import RESULT_CSV, RESULT_HEADER, shared_root, write_result_csv
 
 DATED_LINES = "dated_lines"
 PERIOD_REPORT = "tax_by_period"
@@ -34,7 +34,9 @@ def _write_report(df: DataFrame, path: str) -> None:
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     """Dated lines written by ``write_result_csv``, typed again."""
-    return spark.read.option("header", True).schema(RESULT_SCHEMA).csv(path)
+    empty = "\u0001"  # tells an empty text from a missing one
+    lines = spark.read.options(**RESULT_CSV | {"emptyValue": empty}).schema(RESULT_SCHEMA).csv(path)
+    return lines.replace({empty: ""}, subset=["symbol"])
 
 
 def run_job(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
 from realgains.functions.columns import BUCKET_VALUE_TYPE, MATCH_TYPE, cents, is_before, normalized_symbol, trade_value
-from realgains.operators.ledger import sell_trades
+from realgains.operators.ledger import latest_trade_versions, sell_trades
 
 FAR_DAY = "9999-12-31"
 
@@ -37,9 +37,10 @@ def running_totals(
 
     Also the running before-cut-off value in both directions, the position
     from either end, and the symbol's first and last trade dates. Sells
-    without a date sort after all dated sells.
+    without a date sort after all dated sells. A trade delivered more than
+    once counts once, in its latest version.
     """
-    sells = sell_trades(ledger).select(
+    sells = sell_trades(latest_trade_versions(ledger)).select(
         *keys,
         normalized_symbol("symbol", marker).alias("symbol"),
         "trade_id",

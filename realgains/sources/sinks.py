@@ -2,8 +2,8 @@
 
 Working tables (ingestion logs, merged ledgers, stream state) live under the
 shared folder the session names in ``spark.checkpoint.dir``, so every
-executor and a restarted driver see them. A machine-local temporary folder
-is used only when the session names none, as in local tests.
+executor and a restarted driver see them. A session that names none gets a
+temporary folder if it runs on this machine alone, and an error otherwise.
 """
 
 from __future__ import annotations
@@ -21,12 +21,20 @@ RESULT_HEADER = {
     "realized_pnl": "Realized P&L",
 }
 
+#: Options that bring every text back from CSV as it was: white space, quotes, backslashes, empty text.
+RESULT_CSV = {
+    "header": True, "quote": '"', "escape": '"', "quoteAll": False, "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a local one only if unset."""
     context_dir = spark.sparkContext.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="realgains-")
     if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
@@ -64,7 +72,7 @@ def write_result_csv(dated: DataFrame, path: str, single_file: bool = False, mod
     out = dated.select(*[dated[c].alias(RESULT_HEADER.get(c, c)) for c in dated.columns])
     if single_file:
         out = out.repartition(1)
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(**RESULT_CSV).csv(path)
 
 
-__all__ = ["RESULT_HEADER", "new_work_dir", "path_exists", "shared_root", "write_result_csv", "write_table"]
+__all__ = ["RESULT_CSV", "RESULT_HEADER", "new_work_dir", "path_exists", "shared_root", "write_result_csv", "write_table"]

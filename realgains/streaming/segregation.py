@@ -21,7 +21,7 @@ from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
 from realgains.operators.ledger import sell_buckets, wide_from_buckets
 from realgains.plans import incremental
 from realgains.plans.segregate import segregate_from_wide
-from realgains.sources.sinks import path_exists
+from realgains.sources.buckets import is_written
 from realgains.streaming.tables import BUCKET, key_bucket, merge_into
 
 BUCKETS = "sell_buckets"
@@ -57,7 +57,7 @@ def date_accounts(
 
 def seed_undated(spark: SparkSession, statements: DataFrame, store: str, rule: PeriodRule = STRICT_RULE) -> None:
     """Copy the statements bucketed by account and store every line undated, once."""
-    if path_exists(spark, f"{store}/{DATED}"):
+    if is_written(spark, f"{store}/{DATED}"):
         return
     incremental.store_by_account(statements, f"{store}/{LINES}")
     empty = spark.createDataFrame([], "account_id bigint, symbol string, date_group string, count bigint, "

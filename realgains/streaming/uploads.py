@@ -15,7 +15,7 @@ from realgains.plans import ingest
 from realgains.sources.tables import UPLOAD_COLUMNS, conform, ddl
 
 
-def uploads_stream(spark: SparkSession, landing: str, max_files_per_batch: int = 1) -> DataFrame:
+def uploads_stream(spark: SparkSession, landing: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Streaming upload rows from Parquet files in ``landing`` (a folder or glob), oldest first."""
     raw = spark.readStream.schema(ddl(UPLOAD_COLUMNS)).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
     return conform(raw, UPLOAD_COLUMNS)

@@ -23,7 +23,11 @@ def cents(x: Decimal) -> Decimal:
 def brute(trades, lines):
     """{line_id: (match, sells, before_value)} by scanning every prefix and suffix."""
     runs = defaultdict(list)
+    latest = {}
     for t in trades:
+        if t["trade_id"] not in latest or t["received_at"] > latest[t["trade_id"]]["received_at"]:
+            latest[t["trade_id"]] = t
+    for t in latest.values():
         if t["trade_type"] != "sell":
             continue
         value = cents(t["price"] * t["quantity"]) if t["price"] is not None and t["quantity"] is not None else Decimal(0)
