@@ -144,15 +144,13 @@ def match_long_term(
         "symbol",
         cents("total_trade_value").alias("_rkey"),
         "last_trade_date",
-        "past_trade_date",
     )
     cond = [lt[k] == r[k] for k in keys]
     cond += [lt["symbol"] == r["symbol"], same_amount(cents(lt["sell_value"]), r["_rkey"])]
     joined = lt.join(r, cond, "left")
-    date = F.coalesce(r["last_trade_date"], r["past_trade_date"])
     return joined.select(
         *[lt[c] for c in _line_cols(lt)],
-        date.alias("trade_date"),
+        r["last_trade_date"].alias("trade_date"),
         period_label(r["last_trade_date"], rule).alias("date_group"),
     )
 

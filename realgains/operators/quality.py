@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
 from realgains.functions.columns import cents, normalized_symbol, same_amount, utc_day
-from realgains.operators.ledger import BUY, SELL, sell_trades, symbol_buckets_wide
+from realgains.operators.ledger import BUY, SELL, latest_trade_versions, sell_trades, symbol_buckets_wide
 from realgains.operators.matching import long_term_lines, short_term_lines
 from realgains.plans.segregate import date_short_term, residual_amounts
 
@@ -91,6 +91,43 @@ def unknown_statement_symbols(
     )
 
 
+def renamed_symbol_matches(
+    statements: DataFrame,
+    ledger: DataFrame,
+    rule: PeriodRule = STRICT_RULE,
+    keys: Sequence[str] = ACCOUNT_KEYS,
+    marker: str = BE_MARKER,
+) -> DataFrame:
+    """Ledger symbols whose sell total equals the amount of a line that names a symbol never sold.
+
+    A total is that of the earlier period, the later one, or both; the first
+    equal one in this order counts. Trades count in their latest version.
+    Several ``candidates`` make the proposal ambiguous.
+    """
+    totals = symbol_buckets_wide(latest_trade_versions(ledger), rule, keys, marker)
+    named = [
+        (rule.before_label, "before_value", "before_last_date"),
+        (rule.after_label, "after_value", "after_last_date"),
+        ("both", "total_trade_value", "last_trade_date"),
+    ]
+    each = F.array(*[
+        F.struct(F.lit(k).alias("_order"), F.lit(name).alias("matched_total"), F.col(value).alias("_total"), F.col(day).alias("trade_date"))
+        for k, (name, value, day) in enumerate(named)
+    ])
+    amounts = totals.select(*keys, F.col("symbol").alias("ledger_symbol"), F.inline(each))
+    lines = statements.dropDuplicates(["line_id"]).join(totals.select(*keys, "symbol"), [*keys, "symbol"], "left_anti")
+    cond = [lines[k] == amounts[k] for k in keys] + [same_amount(cents(lines["sell_value"]), amounts["_total"])]
+    columns = ["line_id", *keys, "term", "symbol", "sell_value"]
+    found = lines.join(amounts, cond).select(
+        *[lines[c] for c in columns], "ledger_symbol", F.struct("_order", "matched_total", "trade_date").alias("_match")
+    )
+    first = found.groupBy(*columns, "ledger_symbol").agg(F.min("_match").alias("_match"))
+    return first.select(
+        *columns, "ledger_symbol", "_match.matched_total", "_match.trade_date",
+        F.count("*").over(Window.partitionBy("line_id")).alias("candidates"),
+    )
+
+
 def _dated_short_term(statements: DataFrame, ledger: DataFrame, rule: PeriodRule, keys: Sequence[str]) -> DataFrame:
     wide = symbol_buckets_wide(ledger, rule, keys)
     return date_short_term(short_term_lines(statements), wide, rule, keys)
@@ -169,6 +206,7 @@ __all__ = [
     "late_trades",
     "lost_lines",
     "quantity_reconciliation",
+    "renamed_symbol_matches",
     "unknown_statement_symbols",
     "validate_statements",
     "validate_trades",

@@ -10,9 +10,11 @@ write, and the job then returns no rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from realgains.config import DEFAULT_RATES, STRICT_RULE, PeriodRule, RateSchedule
+from realgains.config import ACCOUNT_KEYS, DEFAULT_RATES, STRICT_RULE, PeriodRule, RateSchedule
 from realgains.operators.compare import conservation_check
 from realgains.operators.tax import tax_by_period, tax_whole_year
 from realgains.plans.segregate import segregate_gains
@@ -22,23 +24,39 @@ DATED_LINES = "dated_lines"
 PERIOD_REPORT = "tax_by_period"
 YEAR_REPORT = "tax_whole_year"
 
-RESULT_SCHEMA = (
-    "account_id bigint, symbol string, quantity decimal(14,4), buy_value decimal(18,4), "
+LINE_SCHEMA = (
+    "symbol string, quantity decimal(14,4), buy_value decimal(18,4), "
     "sell_value decimal(18,4), realized_pnl decimal(18,4), trade_date date, date_group string, type string"
 )
+RESULT_SCHEMA = f"account_id bigint, {LINE_SCHEMA}"
 
 
 def _write_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_result_csv(spark: SparkSession, path: str, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
     """Dated lines written by ``write_result_csv``, typed again."""
+    schema = RESULT_SCHEMA if keys else LINE_SCHEMA
     empty = "\u0001"  # tells an empty text from a missing one
-    lines = spark.read.options(**RESULT_CSV | {"emptyValue": empty}).schema(RESULT_SCHEMA).csv(path)
+    lines = spark.read.options(**RESULT_CSV | {"emptyValue": empty}).schema(schema).csv(path)
     return lines.replace({empty: ""}, subset=["symbol"])
 
 
+def write_results(
+    dated: DataFrame,
+    out_dir: str,
+    rule: PeriodRule = STRICT_RULE,
+    rates: RateSchedule = DEFAULT_RATES,
+    single_file: bool = False,
+    keys: Sequence[str] = ACCOUNT_KEYS,
+) -> None:
+    """Write dated lines and both tax reports under ``out_dir``, replacing earlier output."""
+    write_result_csv(dated, f"{out_dir}/{DATED_LINES}", single_file=single_file)
+    _write_report(tax_by_period(dated, rule, rates, keys), f"{out_dir}/{PERIOD_REPORT}")
+    _write_report(tax_whole_year(dated, rule, rates, keys), f"{out_dir}/{YEAR_REPORT}")
+
+
 def run_job(
     spark: SparkSession,
     ledger: DataFrame,
@@ -47,6 +65,7 @@ def run_job(
     rule: PeriodRule = STRICT_RULE,
     rates: RateSchedule = DEFAULT_RATES,
     single_file: bool = False,
+    keys: Sequence[str] = ACCOUNT_KEYS,
 ) -> DataFrame:
     """Date, check and write; return the rows written (none when the check fails).
 
@@ -54,17 +73,16 @@ def run_job(
     and ``tax_whole_year`` under ``out_dir``, replacing earlier output. The
     dated lines are written in parallel, one part file per task, each with
     the header; ``single_file`` writes one file through a single task, which
-    only suits small runs.
+    only suits small runs. With empty ``keys`` all rows belong to one client
+    and the output names no account.
     """
     shared_root(spark)
-    dated = segregate_gains(ledger, statements, rule).checkpoint(eager=True)
-    failed = conservation_check(dated, statements).limit(1).count() > 0
+    dated = segregate_gains(ledger, statements, rule, keys).checkpoint(eager=True)
+    failed = conservation_check(dated, statements, keys).limit(1).count() > 0
     if failed:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    write_result_csv(dated, f"{out_dir}/{DATED_LINES}", single_file=single_file)
-    _write_report(tax_by_period(dated, rule, rates), f"{out_dir}/{PERIOD_REPORT}")
-    _write_report(tax_whole_year(dated, rule, rates), f"{out_dir}/{YEAR_REPORT}")
-    return read_result_csv(spark, f"{out_dir}/{DATED_LINES}")
+        return spark.createDataFrame([], RESULT_SCHEMA if keys else LINE_SCHEMA)
+    write_results(dated, out_dir, rule, rates, single_file, keys)
+    return read_result_csv(spark, f"{out_dir}/{DATED_LINES}", keys)
 
 
 def result_header() -> list[str]:
@@ -74,4 +92,4 @@ def result_header() -> list[str]:
     return [RESULT_HEADER.get(c, c) for c in cols]
 
 
-__all__ = ["RESULT_SCHEMA", "read_result_csv", "result_header", "run_job"]
+__all__ = ["RESULT_SCHEMA", "read_result_csv", "result_header", "run_job", "write_results"]

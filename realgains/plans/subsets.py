@@ -78,7 +78,7 @@ def running_totals(
     upto_before = F.col("_off_b") + F.col("_lb")
     position = F.col("_off_n") + F.col("_ln")
     return joined.select(
-        *sym, "trade_id", "_day",
+        *sym, "trade_id", "_day", "value",
         upto.cast(MATCH_TYPE).alias("upto"),
         upto_before.cast(MATCH_TYPE).alias("upto_before"),
         position.alias("position"),
@@ -162,4 +162,49 @@ def match_by_sell_subsets(
     )
 
 
-__all__ = ["match_by_sell_subsets", "running_totals"]
+def sell_run_coverage(
+    ledger: DataFrame, statements: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS, marker: str = BE_MARKER
+) -> DataFrame:
+    """Per key and symbol, the share of the ledger's sell value that lies in some line's run of sells.
+
+    A run may start at any sell. A line takes the run that starts earliest,
+    and of those the shortest; a sell in several lines' runs counts once.
+    Sells without a price or quantity take no part. A run's end is found by
+    its running total, one equality join per line and starting sell.
+    """
+    sym = [*keys, "symbol"]
+    valued = latest_trade_versions(ledger).where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    totals = running_totals(valued, keys=keys, marker=marker)
+    lines = statements.dropDuplicates(["line_id"]).select("line_id", *sym, F.col("sell_value").cast(MATCH_TYPE).alias("_amount"))
+    starts = totals.select(
+        *sym, F.col("position").alias("_first"), (F.col("upto") - F.col("value")).cast(MATCH_TYPE).alias("_from")
+    )
+    wanted = lines.join(starts, sym).withColumn("_to", (F.col("_from") + F.col("_amount")).cast(MATCH_TYPE))
+    ends = totals.select(*sym, F.col("position").alias("_last"), F.col("upto").alias("_to"))
+    runs = (
+        wanted.join(ends, [*sym, "_to"]).where(F.col("_last") >= F.col("_first"))
+        .groupBy(*sym, "line_id").agg(F.min(F.struct("_first", "_last", "_from", "_to")).alias("_run"))
+        .select(*sym, "_run.*")
+    )
+    earlier = Window.partitionBy(*sym).orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max(F.struct("_last", "_to")).over(earlier)
+    new_value = (
+        F.when(F.col("_seen._last") >= F.col("_last"), F.lit(0))
+        .when(F.col("_seen._last") >= F.col("_first"), F.col("_to") - F.col("_seen._to"))
+        .otherwise(F.col("_to") - F.col("_from"))
+    )
+    covered = runs.withColumn("_seen", seen).groupBy(*sym).agg(
+        F.count("*").alias("matched_lines"), F.sum(new_value).alias("covered_value")
+    )
+    counted = lines.groupBy(*sym).agg(F.count("*").alias("lines"))
+    sold = totals.groupBy(*sym).agg(F.sum("value").alias("ledger_value"))
+    out = sold.join(counted, sym, "full").join(covered, sym, "left").select(
+        *sym,
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "matched_lines")],
+        *[F.coalesce(c, F.lit(0)).cast(BUCKET_VALUE_TYPE).alias(c) for c in ("ledger_value", "covered_value")],
+    )
+    share = F.try_divide(F.col("covered_value").cast("double"), F.col("ledger_value").cast("double"))
+    return out.withColumn("coverage", share)
+
+
+__all__ = ["match_by_sell_subsets", "running_totals", "sell_run_coverage"]

@@ -1,7 +1,7 @@
 """Named jobs over a folder of Parquet tables.
 
 Each function takes a ``SparkSession`` and the folder holding ``tradebook``,
-``pnl_statement`` and ``export_files`` (one ``<name>.parquet`` each) and
+``pnl_statement``, ``export_files`` and ``opening_lots`` (one ``<name>.parquet`` each) and
 returns a lazy DataFrame. They are the entry points a scheduler or notebook
 calls; the operators they compose live in ``realgains.operators`` and
 ``realgains.plans``.
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
 from realgains.functions.columns import utc_day
 from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
-from realgains.plans import incremental, ingest, job, segregate as seg, subsets
+from realgains.plans import client_files, incremental, ingest, job, lots, restated, segregate as seg, subsets
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, write_table
 from realgains.streaming import tables as keyed
 from realgains.streaming.ledger import TRADE_ID_RANGE
-from realgains.sources.tables import read_statements, read_tradebook, read_uploads, table_path
+from realgains.sources.tables import read_opening_lots, read_statements, read_tradebook, read_uploads, table_path
 
 
 def tradebook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,10 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_uploads(spark, table_path(data_dir, "export_files"))
 
 
+def opening_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_opening_lots(spark, table_path(data_dir, "opening_lots"))
+
+
 # --- statement dating -------------------------------------------------------
 
 
@@ -434,3 +438,48 @@ def segregate_gains_by_account_partition(spark: SparkSession, data_dir: str) ->
 def match_by_sell_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines matched to runs of single sells, split at the cut-off."""
     return subsets.match_by_sell_subsets(tradebook(spark, data_dir), statements(spark, data_dir))
+
+
+def sell_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each symbol's sell value that lies in some statement line's run of sells."""
+    return subsets.sell_run_coverage(tradebook(spark, data_dir), statements(spark, data_dir))
+
+
+def renamed_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger symbols proposed for statement lines whose own symbol was never sold."""
+    return quality.renamed_symbol_matches(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def date_client_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date every client's current uploads and write those clients whose lines are all conserved."""
+    return client_files.date_client_files(spark, uploads(spark, data_dir), new_work_dir(spark, "client-files"))
+
+
+def restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated lines that changed after the year-end run because of late or corrected trades."""
+    ledger, stmts = tradebook(spark, data_dir), statements(spark, data_dir)
+    first = restated.run_as_of(ledger, stmts, restated.YEAR_END_RUN, f"{new_work_dir(spark, 'year-end')}/dated_lines")
+    return restated.restated_lines(first, ledger, stmts)
+
+
+# --- purchase lots ------------------------------------------------------------------------
+
+
+def gains_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realized gains rebuilt from purchases and sells, first in, first out."""
+    return lots.gains_by_lot(tradebook(spark, data_dir), opening_lots(spark, data_dir))
+
+
+def closing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots still held after the year's sells."""
+    return lots.closing_lots(tradebook(spark, data_dir), opening_lots(spark, data_dir))
+
+
+def holding_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines whose holding term agrees or differs with the purchase lots."""
+    return lots.holding_term_check(statements(spark, data_dir), gains_by_lot(spark, data_dir))
+
+
+def lot_tax_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax on the dated lines against tax on gains rebuilt from lots."""
+    return lots.lot_tax_comparison(tax_by_period(spark, data_dir), gains_by_lot(spark, data_dir))

@@ -51,6 +51,17 @@ UPLOAD_COLUMNS: list[tuple[str, str]] = [
     ("body", "string"),
 ]
 
+# Purchase lots held when the financial year began.
+OPENING_LOT_COLUMNS: list[tuple[str, str]] = [
+    ("lot_id", "bigint"),
+    ("account_id", "bigint"),
+    ("symbol", "string"),
+    ("isin", "string"),
+    ("buy_date", "date"),
+    ("quantity", "decimal(14,4)"),
+    ("price", "decimal(14,4)"),
+]
+
 
 def ddl(columns: list[tuple[str, str]]) -> str:
     """DDL schema string for a column list."""
@@ -92,6 +103,11 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, UPLOAD_COLUMNS)
 
 
+def read_opening_lots(spark: SparkSession, path: str) -> DataFrame:
+    """Opening purchase lots stored as Parquet."""
+    return read_parquet(spark, path, OPENING_LOT_COLUMNS)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
