@@ -96,3 +96,30 @@ WHERE trade_date IS NOT NULL AND CAST(received_at AS DATE) - trade_date > 3
 
 TRADE_RULE_VIOLATIONS_SQL = with_utc_ledger(TRADE_RULE_VIOLATIONS_SQL)
 LATE_TRADES_SQL = with_utc_ledger(LATE_TRADES_SQL)
+
+RENAMED_SYMBOL_MATCHES_SQL = """
+WITH latest AS (
+  SELECT DISTINCT ON (trade_id) * FROM tradebook ORDER BY trade_id, received_at DESC
+), sells AS (
+  SELECT account_id, replace(symbol, '-BE', '') AS ledger_symbol, trade_date,
+         round(CAST(price AS DECIMAL(18,4)) * quantity, 2) AS value,
+         coalesce(trade_date < DATE '2024-07-23', false) AS early
+  FROM latest WHERE trade_type = 'sell'
+), totals AS (
+  SELECT account_id, ledger_symbol, CASE WHEN early THEN 1 ELSE 2 END AS k, sum(value) AS total, max(trade_date) AS trade_date
+  FROM sells GROUP BY ALL
+  UNION ALL
+  SELECT account_id, ledger_symbol, 3, sum(value), max(trade_date) FROM sells GROUP BY ALL
+), lines AS (
+  SELECT DISTINCT ON (line_id) * FROM pnl_statement p
+  WHERE NOT EXISTS (SELECT 1 FROM sells s WHERE s.account_id = p.account_id AND s.ledger_symbol = p.symbol)
+), found AS (
+  SELECT DISTINCT ON (l.line_id, t.ledger_symbol) l.*, t.ledger_symbol, t.k, t.trade_date
+  FROM lines l JOIN totals t ON t.account_id = l.account_id AND t.total = round(l.sell_value, 2)
+  ORDER BY l.line_id, t.ledger_symbol, t.k
+)
+SELECT line_id, account_id, term, symbol, sell_value, ledger_symbol,
+       CASE k WHEN 1 THEN 'Before 2024-07-23' WHEN 2 THEN 'After 2024-07-23' ELSE 'both' END AS matched_total,
+       trade_date, count(*) OVER (PARTITION BY line_id) AS candidates
+FROM found
+"""
