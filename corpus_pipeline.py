@@ -26,9 +26,14 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest number, of each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, bits=2).where("doc_id = component_id or component_id is null")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document, the one with the smallest number, of each group of near-duplicates.
+
+    Documents without a number, and different texts under one number, are documents of their own.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=3, bits=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return docs.withColumn("__row", row).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
