@@ -5,22 +5,25 @@ total, so a sale spanning the cut-off lands wholly in one period. Here each
 line is matched to a run of single sells of its account and symbol in trade
 order (date, then trade id): the oldest sells whose rounded values add up
 exactly to its sell value (a prefix, as first-in-first-out selling realizes
-them), or else the newest ones (a suffix). The matched run tells how much of
-the line was sold before the cut-off, and the line's P&L is split between the
-periods in proportion to sell value.
+them), or else the newest ones (a suffix), or else the only run in between
+with that sum. The matched run tells how much of the line was sold before the
+cut-off, and the line's P&L is split between the periods in proportion to
+sell value.
 
 Running totals are computed in two levels so a hot symbol is not funnelled
 through one task: a small per-day aggregate gives each trading day its
 offset, and running sums within a day add to it. Matching is one equi-join
-of line amounts with both running totals of every sell, so no pairs of sells
-are enumerated.
+of line amounts with both running totals of every sell. For a line left over,
+each sell of its symbol is a possible start, and a second equi-join looks up
+the running total at which such a run must end; pairs of sells are never
+enumerated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
@@ -78,7 +81,7 @@ def running_totals(
     upto_before = F.col("_off_b") + F.col("_lb")
     position = F.col("_off_n") + F.col("_ln")
     return joined.select(
-        *sym, "trade_id", "_day", "value",
+        *sym, "trade_id", "_day", "value", "before_value",
         upto.cast(MATCH_TYPE).alias("upto"),
         upto_before.cast(MATCH_TYPE).alias("upto_before"),
         position.alias("position"),
@@ -89,34 +92,62 @@ def running_totals(
     )
 
 
-def _matches(lines: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per line id: the shortest matching prefix run and the shortest matching suffix run.
+def _end_runs(lines: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per line id: the shortest matching prefix, else the shortest matching suffix.
 
     Each sell offers two candidate amounts (its running total from the oldest
     sell and from the newest), so one equi-join on key, symbol and amount
     finds both kinds of run.
     """
     sym = [*keys, "symbol"]
-    run = F.struct(F.col("_n"), F.col("_bv"), F.col("_edge_day"))
-    candidates = totals.select(
-        *sym,
-        F.explode(F.array(
-            F.struct(F.lit("prefix").alias("kind"), F.col("upto").alias("amount"), F.col("upto_before").alias("bv"),
-                     F.col("position").alias("n"), F.col("_day").alias("day")),
-            F.struct(F.lit("suffix").alias("kind"), F.col("from_end").alias("amount"),
-                     F.col("from_end_before").alias("bv"), F.col("position_from_end").alias("n"),
-                     F.col("_day").alias("day")),
-        )).alias("_c"),
-    ).select(*sym, "_c.kind", F.col("_c.amount").alias("_amount"), F.col("_c.bv").alias("_bv"),
-             F.col("_c.n").alias("_n"), F.col("_c.day").alias("_edge_day"))
-    cond = [lines[c] == candidates[c] for c in sym] + [lines["sell_value"].cast(MATCH_TYPE) == candidates["_amount"]]
-    hits = lines.join(candidates, cond, "inner").select(lines["line_id"], "kind", "_n", "_bv", "_edge_day")
-    return hits.groupBy("line_id").agg(
-        F.min(F.when(F.col("kind") == "prefix", run)).alias("_p"),
-        F.min(F.when(F.col("kind") == "suffix", run)).alias("_s"),
+
+    def candidate(rank: int, amount: str, sells: str, before: str, first: str, last: str) -> Column:
+        run = F.struct(
+            F.lit(rank).alias("rank"), F.col(sells).alias("sells"), F.col(before).alias("before_value"),
+            F.col(first).alias("first_day"), F.col(last).alias("last_day"),
+        )
+        return F.struct(F.col(amount).alias("_amount"), run.alias("_run"))
+
+    candidates = totals.select(*sym, F.inline(F.array(
+        candidate(0, "upto", "position", "upto_before", "first_day", "_day"),
+        candidate(1, "from_end", "position_from_end", "from_end_before", "_day", "last_day"),
+    )))
+    return lines.join(candidates, [*sym, "_amount"]).groupBy("line_id").agg(F.min("_run").alias("_run")).select(
+        "line_id", F.when(F.col("_run.rank") == 0, "prefix").otherwise("suffix").alias("match"), *_run_columns("_run")
     )
 
 
+def _inner_runs(lines: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per line id: the run of sells, starting anywhere, that alone has the line's amount.
+
+    Sells without value neither start nor end a run, so they make no second one.
+    """
+    sym = [*keys, "symbol"]
+    edges = totals.where(F.col("value") != 0)
+    starts = edges.select(
+        *sym, F.col("position").alias("_first"), F.col("_day").alias("first_day"),
+        (F.col("upto") - F.col("value")).alias("_from"), (F.col("upto_before") - F.col("before_value")).alias("_from_before"),
+    )
+    wanted = lines.join(starts, sym).withColumn("_to", (F.col("_from") + F.col("_amount")).cast(MATCH_TYPE))
+    ends = edges.select(
+        *sym, F.col("upto").alias("_to"), F.col("position").alias("_last"), F.col("_day").alias("last_day"), "upto_before"
+    )
+    run = F.struct(
+        (F.col("_last") - F.col("_first") + 1).alias("sells"), (F.col("upto_before") - F.col("_from_before")).alias("before_value"),
+        "first_day", "last_day",
+    )
+    found = wanted.join(ends, [*sym, "_to"]).where(F.col("_last") >= F.col("_first"))
+    only = found.groupBy("line_id").agg(F.count("*").alias("_runs"), F.min(run).alias("_run")).where(F.col("_runs") == 1)
+    return only.select("line_id", F.lit("inner").alias("match"), *_run_columns("_run"))
+
+
+def _run_columns(run: str) -> list[Column]:
+    return [
+        F.col(f"{run}.sells").cast("bigint").alias("sells"), F.col(f"{run}.before_value").cast("decimal(18,4)").alias("before_sell_value"),
+        *[F.nullif(f"{run}.{day}", F.lit(FAR_DAY).cast("date")).alias(name) for day, name in (("first_day", "first_date"), ("last_day", "last_date"))],
+    ]
+
+
 def match_by_sell_subsets(
     ledger: DataFrame,
     statements: DataFrame,
@@ -127,38 +158,23 @@ def match_by_sell_subsets(
     """Each distinct statement line with the run of sells matching it and its split.
 
     Columns: the line's id, account, term, symbol, sell value and P&L;
-    ``match`` ('prefix', 'suffix' or 'none'); ``sells`` in the run; the run's
-    ``first_date`` and ``last_date``; ``before_sell_value`` and
+    ``match`` ('prefix', 'suffix', 'inner' or 'none'); ``sells`` in the run;
+    the run's ``first_date`` and ``last_date``; ``before_sell_value`` and
     ``after_sell_value``; ``before_pnl`` and ``after_pnl`` (P&L split in
     proportion to sell value, cents, summing to the stated P&L).
     """
     totals = running_totals(ledger, rule, keys, marker)
     lines = statements.dropDuplicates(["line_id"])
-    span = totals.groupBy(*keys, "symbol").agg(F.min("first_day").alias("_first"), F.max("last_day").alias("_last"))
-    out = lines.join(_matches(lines, totals, keys), "line_id", "left").join(span, [*keys, "symbol"], "left")
-    kind = F.when(F.col("_p").isNotNull(), F.lit("prefix")).when(F.col("_s").isNotNull(), F.lit("suffix")).otherwise(
-        F.lit("none")
-    )
-    m = F.coalesce(F.col("_p"), F.col("_s"))
-    far = F.lit(FAR_DAY).cast("date")
-    first = F.when(F.col("_p").isNotNull(), F.col("_first")).when(F.col("_s").isNotNull(), F.col("_s._edge_day"))
-    last = F.when(F.col("_p").isNotNull(), F.col("_p._edge_day")).when(F.col("_s").isNotNull(), F.col("_last"))
-    before_value = m["_bv"].cast("decimal(18,4)")
-    after_value = (F.col("sell_value") - before_value).cast("decimal(18,4)")
-    share = F.when(F.col("sell_value") != 0, before_value / F.col("sell_value"))
-    before_pnl = cents(F.col("realized_pnl") * share).cast("decimal(18,4)")
-    return out.select(
+    amounts = lines.select("line_id", *keys, "symbol", F.col("sell_value").cast(MATCH_TYPE).alias("_amount"))
+    at_ends = _end_runs(amounts, totals, keys)
+    inside = _inner_runs(amounts.join(at_ends, "line_id", "left_anti"), totals, keys)
+    before_pnl = cents(F.col("realized_pnl") * F.try_divide("before_sell_value", "sell_value")).cast("decimal(18,4)")
+    return lines.join(at_ends.unionByName(inside), "line_id", "left").select(
         "line_id", *keys, "term", "symbol", "sell_value", "realized_pnl",
-        kind.alias("match"),
-        m["_n"].cast("bigint").alias("sells"),
-        F.when(first == far, None).otherwise(first).alias("first_date"),
-        F.when(last == far, None).otherwise(last).alias("last_date"),
-        before_value.alias("before_sell_value"),
-        after_value.alias("after_sell_value"),
+        F.coalesce("match", F.lit("none")).alias("match"), "sells", "first_date", "last_date", "before_sell_value",
+        (F.col("sell_value") - F.col("before_sell_value")).cast("decimal(18,4)").alias("after_sell_value"),
         before_pnl.alias("before_pnl"),
         (F.col("realized_pnl") - before_pnl).cast("decimal(18,4)").alias("after_pnl"),
-    ).withColumn("after_sell_value", F.when(F.col("match") != "none", F.col("after_sell_value"))).withColumn(
-        "after_pnl", F.when(F.col("match") != "none", F.col("after_pnl"))
     )
 
 

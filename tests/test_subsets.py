@@ -20,8 +20,21 @@ def cents(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
+def only_run(sells, amount):
+    """The one run with this sum that starts and ends with a sell of some value."""
+    runs = []
+    for i in range(len(sells)):
+        total = before = Decimal(0)
+        for k in range(i, len(sells)):
+            total += sells[k][2]
+            before += sells[k][2] if sells[k][3] else 0
+            if total == amount and sells[i][2] and sells[k][2]:
+                runs.append(("inner", k - i + 1, before))
+    return runs[0] if len(runs) == 1 else None
+
+
 def brute(trades, lines):
-    """{line_id: (match, sells, before_value)} by scanning every prefix and suffix."""
+    """{line_id: (match, sells, before_value)} by scanning every prefix and suffix, then every run."""
     runs = defaultdict(list)
     latest = {}
     for t in trades:
@@ -49,6 +62,8 @@ def brute(trades, lines):
                 if sum(s[2] for s in part) == line["sell_value"]:
                     found = ("suffix", k, sum(s[2] for s in part if s[3]))
                     break
+            else:
+                found = only_run(sells, line["sell_value"]) or found
         out[line["line_id"]] = found
     return out
 
@@ -86,6 +101,19 @@ def test_straddling_sale_is_split(spark):
     assert row.before_pnl == cents(row.realized_pnl * Decimal(100) / Decimal(150))
 
 
+def test_run_in_the_middle_must_be_the_only_one(spark):
+    days = [dt.date(2024, 5, 1), dt.date(2024, 7, 1), dt.date(2024, 8, 1), dt.date(2024, 9, 1), dt.date(2024, 10, 1)]
+    trades = [("XYZ", day, "1", price, "sell") for day, price in zip(days, ["7", "20", "30", "20", "9"], strict=True)]
+    ledger = ledger_df(spark, trades=trades)
+    stmts = statements_df(spark, lines=[("short_term", "XYZ", "70"), ("long_term", "XYZ", "50"), ("long_term", "XYZ", "30")])
+    for parts in (1, 7):
+        rows = {int(r.sell_value): r for r in match_by_sell_subsets(ledger.repartition(parts), stmts).collect()}
+        assert (rows[70].match, rows[70].sells, rows[70].before_sell_value, rows[70].after_sell_value) == ("inner", 3, 20, 50)
+        assert (rows[70].first_date, rows[70].last_date) == (days[1], days[3])
+        assert (rows[50].match, rows[50].sells, rows[50].after_pnl) == ("none", None, None)
+        assert (rows[30].match, rows[30].sells, rows[30].before_sell_value) == ("inner", 1, 0)
+
+
 def test_matches_brute_force_on_tables(spark, sf001):
     trades = pq.read_table(f"{sf001}/tradebook.parquet").to_pylist()
     lines = {r["line_id"]: r for r in pq.read_table(f"{sf001}/pnl_statement.parquet").to_pylist()}
