@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from realgains import queries as q
 from realgains.plans import lots
+from realgains.plans.restated import YEAR_END_RUN
+from realgains.plans.segregate_sql import DATED_LINES_CLEAN_LEDGER_SQL
+from tests.helpers import duckdb_rows, rows_of
 
 
 def cents(x: Decimal) -> Decimal:
@@ -105,3 +111,42 @@ def test_coverage_equals_trying_every_run(spark, request, tables):
                 break
     got = {(r.account_id, r.symbol): (r.lines, r.matched_lines, r.ledger_value, r.covered_value) for r in q.sell_run_coverage(spark, folder).collect()}
     assert got == {k: (n, matched, total, sum(v for _, v in covered)) for k, (n, matched, total, covered) in want.items()}
+
+
+def test_terms_and_taxes_follow_from_the_lots(spark, sf001):
+    units, pnl = defaultdict(Counter), Counter()
+    for r in q.gains_by_lot(spark, sf001).collect():
+        units[r.account_id, r.symbol][r.type] += r.quantity
+        if r.type:
+            pnl[r.account_id, r.date_group, r.type] += r.realized_pnl or 0
+    want = {}
+    for line in q.statements(spark, sf001).collect():
+        held = units.get((line.account_id, line.symbol))
+        own, unknown = (held[line.term], held[None]) if held else (0, 0)
+        result = "open" if held is None or line.quantity is None else "agrees" if line.quantity <= own else "differs" if line.quantity > own + unknown else "open"
+        want[line.line_id] = result, own, unknown
+    rows = q.holding_term_check(spark, sf001).collect()
+    own = {r.line_id: r.short_quantity if r.term == "short_term" else r.long_quantity for r in rows}
+    assert {r.line_id: (r.result, own[r.line_id], r.unmatched_quantity) for r in rows} == want and len(rows) == len(want)
+
+    rates = {("B", "short_term"): "0.15", ("B", "long_term"): "0.10", ("A", "short_term"): "0.20", ("A", "long_term"): "0.125"}
+    stated = {(r.account_id, r.date_group, r.type): (r.total_realized_profit_and_loss, r.tax_calculated) for r in q.tax_by_period(spark, sf001).collect()}
+    expected = {}
+    for key in {*stated, *pnl}:
+        tax = cents(max(pnl[key], Decimal(0)) * Decimal(rates[key[1][0], key[2]]))
+        line_pnl, line_tax = stated.get(key, (0, 0))
+        expected[key] = line_pnl, line_tax, pnl[key], tax, tax - line_tax
+    assert {tuple(r[:3]): tuple(r[3:]) for r in q.lot_tax_comparison(spark, sf001).collect()} == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_restated_lines_are_the_difference_of_two_runs(spark, request, scratch, tables):
+    folder = request.getfixturevalue(tables)
+    for name in ("tradebook", "pnl_statement", "export_files"):
+        table = pq.read_table(f"{folder}/{name}.parquet")
+        if name == "tradebook":
+            table = table.filter(pc.less(table["received_at"], pa.scalar(YEAR_END_RUN, table["received_at"].type)))
+        pq.write_table(table, f"{scratch}/{name}.parquet")
+    first, final = (rows_of(duckdb_rows(DATED_LINES_CLEAN_LEDGER_SQL, f)) for f in (scratch, folder))
+    want = Counter({(*row, first[row], final[row]): 1 for row in {*first, *final} if first[row] != final[row]})
+    assert want and rows_of(q.restated_lines(spark, folder).collect()) == want
