@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from realgains.llm.mixing import mix_sources
 from realgains.llm.packing import pack_documents
-from realgains.llm.quality import judge_documents, trusted_documents
+from realgains.llm.quality import judge_documents, labelled_documents
 from realgains.llm.simhash import near_duplicates
 from realgains.llm.tables import documents, save
 from realgains.llm.templates import drop_recurring_lines
@@ -16,7 +16,7 @@ from realgains.llm.tokens import default_tokenizer
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_documents(docs, trusted_documents(spark, sf_dir)).where("kept").select(*docs.columns)
+    return judge_documents(docs, labelled_documents(spark, sf_dir)).where("kept").select(*docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

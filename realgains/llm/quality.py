@@ -1,11 +1,10 @@
 """Quality rules: does a text read like trusted texts or like the raw corpus?
 
-Words, and the three characters at each word's end, are hashed into buckets.
-Their frequencies in trusted documents and in the whole corpus make two
-multinomials; a document's score is
+Words and word pairs are hashed into buckets. Their frequencies in trusted
+documents and in the whole corpus make two multinomials; a document's score is
 its mean log-likelihood ratio, and every document is held against one
-threshold. All of it is built-in functions within a row, so texts are never
-shuffled.
+threshold, which labelled documents outside the trusted frequencies set. All
+of it is built-in functions within a row, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,15 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realgains.llm.tables import documents
+from realgains.llm.tables import documents, save
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-BUCKETS = 1 << 13
-#: Documents scoring less per word and ending than this read like the raw corpus's worse part.
-LEAST_SCORE = -0.5
-#: Most trusted documents to learn from; of more, those with the smallest hashes are taken.
-MOST_TRUSTED = 100_000
+BUCKETS = 1 << 16
+#: The least score per word and pair where no labels set one.
+LEAST_SCORE = -0.25
+#: Most labelled documents to learn from; of more, those with the smallest hashes are taken.
+MOST_LABELLED = 100_000
+#: One of so many labelled documents is held out to set the threshold.
+HELD_OUT = 5
+BASE_FAILED = "(__found.n_words < 50 or 100 * __found.n_repeat_words > 50 * __found.n_words)"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -50,8 +52,8 @@ def pairs(hashes: Column) -> Column:
     )
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more."""
+def repeated_words(pairs_: Column) -> Column:
+    """How many words lie in a three-word window that the text has twice or more, from the hashes of its pairs."""
 
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -63,86 +65,118 @@ def repeated_words(words: Column) -> Column:
         total = F.aggregate(steps, F.lit(0), lambda n, x: n + x)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), total).otherwise(0)
 
-    return bind(bind(bind(hashes(words), pairs), pairs), covered)
-
-
-def endings(words: Column) -> Column:
-    """A hash of the last three characters of each word, apart from the hashes of words."""
-    return F.transform(words, lambda w: F.xxhash64(F.substring(w, -3, 3), F.lit(3)))
+    return bind(pairs(pairs_), covered)
 
 
 def bucket(hash_: Column) -> Column:
     return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket's frequency in trusted documents to that in all; counts start at 1.
+def chosen_labels(labels: DataFrame) -> DataFrame:
+    """One row per labelled document: ``doc_id``, ``trusted`` and whether it is ``held_out``."""
+    if "trusted" not in labels.columns:
+        labels = labels.withColumn("trusted", F.lit(True))
+    one_each = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("trusted").alias("trusted"))
+    chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
+    return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0)
+
 
-    ``trusted`` has the ``doc_id`` of trusted documents. Without any the
-    weights are all 0.
+def bucket_weights(docs: DataFrame, chosen: DataFrame) -> list[float]:
+    """Log ratio of each bucket's count in trusted documents to the count expected from all documents.
+
+    Both counts start at 1, so rare words weigh little. Without trusted
+    documents the weights are all 0.
     """
-    chosen = trusted.select("doc_id").where("doc_id is not null").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("is_trusted", F.lit(1))
+    trusted = chosen.where("trusted and not held_out").select("doc_id", F.lit(1).alias("is_trusted"))
     text = F.coalesce("text", F.lit(""))
     found = (
-        docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id", "left")
-        .select("is_trusted", F.explode(bind(words_of(F.col("text")), lambda w: F.concat(hashes(w), endings(w)))).alias("hash"))
+        docs.select("doc_id", text.alias("text")).join(F.broadcast(trusted), "doc_id", "left")
+        .select("is_trusted", F.explode(bind(hashes(words_of(F.col("text"))), lambda h: F.concat(h, pairs(h)))).alias("hash"))
         .groupBy(bucket(F.col("hash")).alias("bucket")).agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("every")).collect()
     )  # at most BUCKETS rows
-    trusted_n, every_n = sum(r.trusted for r in found) + BUCKETS, sum(r.every for r in found) + BUCKETS
-    weights = [math.log(every_n / trusted_n) if trusted_n > BUCKETS else 0.0] * BUCKETS
+    share = sum(r.trusted for r in found) / max(sum(r.every for r in found), 1)
+    weights = [0.0] * BUCKETS
     for r in found:
-        if trusted_n > BUCKETS:
-            weights[r.bucket] = math.log((r.trusted + 1) / trusted_n) - math.log((r.every + 1) / every_n)
+        weights[r.bucket] = math.log((r.trusted + 1) / (r.every * share + 1))
     return weights
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """Add rule counts, the score and the verdict ``kept`` to every document.
+def best_cut(below: list[float], above: list[float], default: float) -> float:
+    """The value that leaves most of ``below`` under it and most of ``above`` not; ``default`` if either is empty."""
+    if not below or not above:
+        return default
+    values = sorted([(x, 1) for x in below] + [(x, -1) for x in above])
+    right, most, cut = 0, 0, values[0][0]
+    for (x, gain), (after, _) in zip(values, [*values[1:], (values[-1][0] + 1, 0)], strict=True):
+        right += gain
+        if right > most and after > x:
+            most, cut = right, (x + after) / 2
+    return cut
+
+
+def literal(weights: list[float]) -> Column:
+    """The weights as one foldable literal instead of thousands of them."""
+    return F.split(F.lit(",".join(f"{w:.5g}" for w in weights)), ",").cast("array<double>")
 
-    ``docs`` has ``doc_id`` and ``text`` (null: no words); its other columns
-    stay, but for those that share a name with an added one. A text fails the
-    base rules with fewer than 50 words or with over half of its words in
-    repeated three-word windows; others are kept if they score ``least_score``
-    or more. Repeated rows get the same verdict each.
-    """
-    # One foldable literal instead of thousands of them.
-    weights = F.split(F.lit(",".join(f"{w:.6g}" for w in bucket_weights(docs, trusted))), ",").cast("array<double>")
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
-    def total(hashed: Column) -> Column:
-        return F.aggregate(hashed, F.lit(0.0), lambda s, h: s + F.get(weights, bucket(h)))
+def measured(docs: DataFrame, weights: Column) -> DataFrame:
+    """Add ``__found``: the counts of words and the score of every text."""
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, hashed: Column, paired: Column) -> Column:
+        total = F.aggregate(F.concat(hashed, paired), F.lit(0.0), lambda s, h: s + F.get(weights, bucket(h)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            repeated_words(words).cast("long").alias("n_repeat_words"),
-            ((total(hashes(words)) + total(endings(words))) / F.greatest(2 * F.size(words), F.lit(1))).alias("score"),
+            repeated_words(paired).cast("long").alias("n_repeat_words"),
+            (total / F.greatest(F.size(hashed) + F.size(paired), F.lit(1))).alias("score"),
         )
 
+    words = words_of(F.coalesce("text", F.lit("")))
+    return docs.withColumn("__found", bind(words, lambda w: bind(hashes(w), lambda h: bind(pairs(h), lambda p: measure(w, h, p)))))
+
+
+def learned_cut(docs: DataFrame, chosen: DataFrame, weights: Column) -> float:
+    """The least score that best parts trusted from other labelled documents, among those held out."""
+    held = docs.select("doc_id", "text").join(F.broadcast(chosen.where("held_out")), "doc_id")
+    rows = measured(held, weights).where(f"not {BASE_FAILED}").select("trusted", "__found.score").limit(MOST_LABELLED).collect()
+    return best_cut([r.score for r in rows if not r.trusted], [r.score for r in rows if r.trusted], LEAST_SCORE)
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add rule counts, the score and the verdict ``kept`` to every document.
+
+    ``docs`` has ``doc_id`` and ``text`` (null: no words); its other columns
+    stay, but for those that share a name with an added one. ``labels`` has the
+    ``doc_id`` of labelled documents and whether each is ``trusted`` (without
+    that column all are). A text fails the base rules with fewer than 50 words
+    or with over half of its words in repeated three-word windows; others are
+    kept if they score as trusted documents do. Repeated rows get the same
+    verdict each.
+    """
+    chosen = save(chosen_labels(labels), "labels")
+    weights = literal(bucket_weights(docs, chosen))
+    least_score = learned_cut(docs, chosen, weights)
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     n_symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    measured = docs.withColumns({
-        "__found": bind(words_of(text), measure),
+    found = measured(docs, weights).withColumns({
         "__symbols": n_symbols.cast("long"),
         "__lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     })
-    failed = "(__found.n_words < 50 or 100 * __found.n_repeat_words > 50 * __found.n_words)"
     added = {
         "n_words": "__found.n_words", "word_chars": "__found.word_chars", "n_symbols": "__symbols",
         "n_dup_lines": "__lines", "n_repeat_words": "__found.n_repeat_words", "score": "__found.score",
-        "base_failed": failed, "kept": f"not {failed} and __found.score >= {least_score}",
+        "base_failed": BASE_FAILED, "kept": f"not {BASE_FAILED} and __found.score >= {least_score}D",
     }
-    return measured.select(*(c for c in docs.columns if c not in added), *(F.expr(e).alias(c) for c, e in added.items()))
+    return found.select(*(c for c in docs.columns if c not in added), *(F.expr(e).alias(c) for c, e in added.items()))
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that people labelled as good."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that people labelled, and whether as good."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", "coalesce(quality = 1, false) trusted")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all documents against those labelled as good."""
-    judged = judge_documents(documents(spark, data_dir).select("doc_id", "text"), trusted_documents(spark, data_dir))
+    """Judge all documents by those that are labelled."""
+    judged = judge_documents(documents(spark, data_dir).select("doc_id", "text"), labelled_documents(spark, data_dir))
     return judged.drop("text")

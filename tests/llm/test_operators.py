@@ -227,5 +227,21 @@ def test_quality_counts(docs):
         assert not (failed and r.kept)
 
 
+def test_known_words_in_another_order_fail_by_their_score(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+
+    def text(i):  # made up: good texts keep to a fixed order of words, the others have the same words shuffled
+        start = rng.randrange(60)
+        run = [words[(start + k) % 60] for k in range(60)]
+        return " ".join(run if i % 4 else rng.sample(run, 60))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.range(200).selectExpr("id doc_id", "id % 4 > 0 trusted")
+    rows = quality.judge_documents(docs, labels).where("doc_id >= 200").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.doc_id for r in rows if r.kept != (r.doc_id % 4 > 0)] == []
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(default_tokenizer())
