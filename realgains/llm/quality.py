@@ -3,8 +3,11 @@
 Words and word pairs are hashed into buckets. Their frequencies in trusted
 documents and in the whole corpus make two multinomials; a document's score is
 its mean log-likelihood ratio, and every document is held against one
-threshold, which labelled documents outside the trusted frequencies set. All
-of it is built-in functions within a row, so texts are never shuffled.
+threshold, which labelled documents outside the trusted frequencies set. A few
+toxic words hardly move the mean of a long text, so each text is also held
+against its most toxic word: the one that toxic documents have most often for
+how often other labelled documents have it. All of it is built-in functions
+within a row, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -73,32 +76,48 @@ def bucket(hash_: Column) -> Column:
 
 
 def chosen_labels(labels: DataFrame) -> DataFrame:
-    """One row per labelled document: ``doc_id``, ``trusted`` and whether it is ``held_out``."""
-    if "trusted" not in labels.columns:
-        labels = labels.withColumn("trusted", F.lit(True))
-    one_each = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("trusted").alias("trusted"))
+    """One row per labelled document: ``doc_id``, ``trusted``, ``toxic`` and whether it is ``held_out``."""
+    labels = labels.withColumns({c: F.lit(c == "trusted") for c in ("trusted", "toxic") if c not in labels.columns})
+    one_each = labels.where("doc_id is not null").groupBy("doc_id").agg(
+        (F.min("trusted") & ~F.max("toxic")).alias("trusted"), F.max("toxic").alias("toxic")
+    )
     chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
     return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0)
 
 
-def bucket_weights(docs: DataFrame, chosen: DataFrame) -> list[float]:
-    """Log ratio of each bucket's count in trusted documents to the count expected from all documents.
+def bucket_weights(docs: DataFrame, chosen: DataFrame) -> tuple[list[float], list[float]]:
+    """Two log ratios for each bucket, of a count to the count expected.
 
-    Both counts start at 1, so rare words weigh little. Without trusted
-    documents the weights are all 0.
+    The first compares occurrences in trusted documents with those in all, the
+    second toxic documents that have the word with all labelled ones. Counts
+    start at 1, so rare words weigh little.
     """
-    trusted = chosen.where("trusted and not held_out").select("doc_id", F.lit(1).alias("is_trusted"))
+    known = chosen.where("not held_out").select("doc_id", "trusted", "toxic")
     text = F.coalesce("text", F.lit(""))
+
+    def entries(hashed: Column) -> Column:
+        """Buckets of words and pairs; for labelled documents also those of its different words, after the others."""
+        own = F.array_distinct(F.transform(hashed, lambda h: bucket(h) + BUCKETS))
+        both = F.transform(F.concat(hashed, pairs(hashed)), bucket)
+        return F.when(F.col("toxic").isNull(), both).otherwise(F.concat(both, own))
+
     found = (
-        docs.select("doc_id", text.alias("text")).join(F.broadcast(trusted), "doc_id", "left")
-        .select("is_trusted", F.explode(bind(hashes(words_of(F.col("text"))), lambda h: F.concat(h, pairs(h)))).alias("hash"))
-        .groupBy(bucket(F.col("hash")).alias("bucket")).agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("every")).collect()
-    )  # at most BUCKETS rows
-    share = sum(r.trusted for r in found) / max(sum(r.every for r in found), 1)
-    weights = [0.0] * BUCKETS
-    for r in found:
-        weights[r.bucket] = math.log((r.trusted + 1) / (r.every * share + 1))
-    return weights
+        docs.select("doc_id", text.alias("text")).join(F.broadcast(known), "doc_id", "left")
+        .select("trusted", "toxic", F.explode(bind(hashes(words_of(F.col("text"))), entries)).alias("bucket"))
+        .groupBy("bucket").agg(F.count_if("trusted").alias("trusted"), F.count_if("toxic").alias("toxic"), F.count("*").alias("every")).collect()
+    )  # at most twice BUCKETS rows
+
+    def ratios(counts: list[tuple[int, int, int]]) -> list[float]:
+        share = sum(n for _, n, _ in counts) / max(sum(every for *_, every in counts), 1)
+        weights = [0.0] * BUCKETS
+        for at, n, every in counts:
+            weights[at] = math.log((n + 1) / (every * share + 1))
+        return weights
+
+    return (
+        ratios([(r.bucket, r.trusted, r.every) for r in found if r.bucket < BUCKETS]),
+        ratios([(r.bucket - BUCKETS, r.toxic, r.every) for r in found if r.bucket >= BUCKETS]),
+    )
 
 
 def best_cut(below: list[float], above: list[float], default: float) -> float:
@@ -119,8 +138,8 @@ def literal(weights: list[float]) -> Column:
     return F.split(F.lit(",".join(f"{w:.5g}" for w in weights)), ",").cast("array<double>")
 
 
-def measured(docs: DataFrame, weights: Column) -> DataFrame:
-    """Add ``__found``: the counts of words and the score of every text."""
+def measured(docs: DataFrame, weights: Column, toxic_weights: Column) -> DataFrame:
+    """Add ``__found``: the counts of words, the score and the weight of the most toxic word of every text."""
 
     def measure(words: Column, hashed: Column, paired: Column) -> Column:
         total = F.aggregate(F.concat(hashed, paired), F.lit(0.0), lambda s, h: s + F.get(weights, bucket(h)))
@@ -129,17 +148,24 @@ def measured(docs: DataFrame, weights: Column) -> DataFrame:
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(paired).cast("long").alias("n_repeat_words"),
             (total / F.greatest(F.size(hashed) + F.size(paired), F.lit(1))).alias("score"),
+            F.coalesce(F.array_max(F.transform(hashed, lambda h: F.get(toxic_weights, bucket(h)))), F.lit(0.0)).alias("toxicity"),
         )
 
     words = words_of(F.coalesce("text", F.lit("")))
     return docs.withColumn("__found", bind(words, lambda w: bind(hashes(w), lambda h: bind(pairs(h), lambda p: measure(w, h, p)))))
 
 
-def learned_cut(docs: DataFrame, chosen: DataFrame, weights: Column) -> float:
-    """The least score that best parts trusted from other labelled documents, among those held out."""
+def learned_cuts(docs: DataFrame, chosen: DataFrame, weights: tuple[Column, Column]) -> tuple[float, float]:
+    """The scores and toxicities from which on held-out documents are mostly trusted, and mostly toxic.
+
+    Toxic documents say nothing about the least score, as their prose may be good.
+    """
     held = docs.select("doc_id", "text").join(F.broadcast(chosen.where("held_out")), "doc_id")
-    rows = measured(held, weights).where(f"not {BASE_FAILED}").select("trusted", "__found.score").limit(MOST_LABELLED).collect()
-    return best_cut([r.score for r in rows if not r.trusted], [r.score for r in rows if r.trusted], LEAST_SCORE)
+    rows = measured(held, *weights).where(f"not {BASE_FAILED}").select("trusted", "toxic", "__found.score", "__found.toxicity").limit(MOST_LABELLED).collect()
+    return (
+        best_cut([r.score for r in rows if not r.trusted and not r.toxic], [r.score for r in rows if r.trusted], LEAST_SCORE),
+        best_cut([r.toxicity for r in rows if not r.toxic], [r.toxicity for r in rows if r.toxic], math.inf),
+    )
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -148,32 +174,35 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text`` (null: no words); its other columns
     stay, but for those that share a name with an added one. ``labels`` has the
     ``doc_id`` of labelled documents and whether each is ``trusted`` (without
-    that column all are). A text fails the base rules with fewer than 50 words
+    that column all are) and ``toxic`` (without it none is). Toxic documents
+    are never trusted. A text fails the base rules with fewer than 50 words
     or with over half of its words in repeated three-word windows; others are
-    kept if they score as trusted documents do. Repeated rows get the same
+    kept if they score as trusted documents do and have no word as toxic as
+    toxic documents have. Repeated rows get the same
     verdict each.
     """
     chosen = save(chosen_labels(labels), "labels")
-    weights = literal(bucket_weights(docs, chosen))
-    least_score = learned_cut(docs, chosen, weights)
+    weights = tuple(map(literal, bucket_weights(docs, chosen)))
+    least_score, toxic_from = learned_cuts(docs, chosen, weights)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     n_symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    found = measured(docs, weights).withColumns({
+    found = measured(docs, *weights).withColumns({
         "__symbols": n_symbols.cast("long"),
         "__lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     })
     added = {
         "n_words": "__found.n_words", "word_chars": "__found.word_chars", "n_symbols": "__symbols",
         "n_dup_lines": "__lines", "n_repeat_words": "__found.n_repeat_words", "score": "__found.score",
-        "base_failed": BASE_FAILED, "kept": f"not {BASE_FAILED} and __found.score >= {least_score}D",
+        "toxicity": "__found.toxicity", "base_failed": BASE_FAILED,
+        "kept": f"not {BASE_FAILED} and __found.score >= double('{least_score}') and __found.toxicity < double('{toxic_from}')",
     }
     return found.select(*(c for c in docs.columns if c not in added), *(F.expr(e).alias(c) for c, e in added.items()))
 
 
 def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that people labelled, and whether as good."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", "coalesce(quality = 1, false) trusted")
+    """The documents that people labelled, and whether as good or toxic."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", "coalesce(quality = 1, false) trusted", "coalesce(toxic = 1, false) toxic")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

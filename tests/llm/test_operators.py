@@ -243,5 +243,15 @@ def test_known_words_in_another_order_fail_by_their_score(spark):
     assert [r.doc_id for r in rows if r.kept != (r.doc_id % 4 > 0)] == []
 
 
+def test_toxic_documents_of_good_prose_fail(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(200)]
+    # Made up: every fifth text has one of two insults, and all are labelled as good.
+    texts = [" ".join([*rng.choices(words, k=80), rng.choice(["scum", "moron"]) if i % 5 == 0 else "friend"]) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality.judge_documents(docs, spark.range(400).selectExpr("id doc_id", "true trusted", "id % 5 = 0 toxic")).where("doc_id >= 400").collect()
+    assert [r.doc_id for r in rows if r.kept != (r.doc_id % 5 > 0)] == []
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(default_tokenizer())
