@@ -24,7 +24,7 @@ FORMATS = {
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
 }
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")
@@ -54,7 +54,8 @@ def _shift(char: Column, by: Column, alphabets: tuple[str, ...]) -> Column:
     return out
 
 
-DIGITS, HEX = ("0123456789",), ("0123456789abcdef",)
+DIGITS, HEX, CAPITAL_HEX = ("0123456789",), ("0123456789abcdef",), ("0123456789ABCDEF",)
+MIXED_HEX = (*DIGITS, "abcdef", "ABCDEF")
 LETTERS = (*DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
@@ -116,7 +117,33 @@ def _date(value: Column, key: Column) -> Column:
         a, b = permute_number(F.floor(day / DAY_PARTS[1]), F.pmod(day, F.lit(DAY_PARTS[1])), DAY_PARTS, key)
         moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAY_PARTS[1] + b).cast("int")), form)
         out = F.coalesce(F.when(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), moved), out)
-    return out
+    return F.coalesce(out, _month_first_date(value, key))
+
+
+def _month_first_date(value: Column, key: Column) -> Column:
+    """Permute the dates MM/dd/yyyy that cannot be read as dd/MM/yyyy, those after a month's 12th day."""
+    first, months = F.lit(FIRST_DAY).cast("date"), 200 * 12
+    date = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+    month = (F.year(date) - 1900) * 12 + F.month(date) - 1
+
+    def step(s: Column, k: Column) -> Column:
+        days = F.day(F.last_day(F.add_months(first, s.month))) - 12
+        day = (F.pmod(s.day - 13 + F.pmod(F.xxhash64(key, k, s.month), days), days) + 13).cast("int")
+        # Every month has the days up to the 28th; later ones stay in theirs until the next round.
+        moved = F.pmod(s.month + F.pmod(F.xxhash64(key, -k, day), F.lit(months)), F.lit(months)).cast("int")
+        return F.struct(F.when(day <= 28, moved).otherwise(s.month).alias("month"), day.alias("day"))
+
+    start = F.struct(month.cast("int").alias("month"), F.day(date).cast("int").alias("day"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.date_add(F.add_months(first, s.month), s.day - 1))
+    return F.when((F.day(date) > 12) & month.between(0, months - 1), F.date_format(end, "MM/dd/yyyy"))
+
+
+def _secret(value: Column, key: Column) -> Column:
+    return (
+        F.when(~value.rlike("[A-F]"), permute_text(value, key, HEX))
+        .when(~value.rlike("[a-f]"), permute_text(value, key, CAPITAL_HEX))
+        .otherwise(permute_text(value, key, MIXED_HEX))
+    )
 
 
 def pseudonym(value: Column, key: Column) -> Column:
@@ -133,7 +160,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(is_["social"], _refill(value, permute_text(digits, key, DIGITS)))
         .when(is_["phone"], phone)
         .when(is_["card"], _card(value, key))
-        .when(is_["secret"], permute_text(value, key, HEX))
+        .when(is_["secret"], _secret(value, key))
     )
 
 

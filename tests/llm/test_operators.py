@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -118,6 +119,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_pseudonyms_of_month_first_dates_and_capital_secrets(spark):
+    # Dates and secrets are made up for the test.
+    days = [f"{m:02}/{d}/{y}" for y in (1985, 2000) for m in range(1, 13) for d in range(13, 29)] + ["02/29/2000", "12/31/1985"]
+    secrets = ["0123456789ABCDEF" * 2, "0123456789abcdEF" * 2]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame([(x,) for x in [*days, *secrets, "02/30/2000"]], "text string"), "k").collect()
+    new = [r.text for r in rows]
+    assert [r.n_replaced for r in rows] == [1] * (len(rows) - 1) + [0] and len(set(new)) == len(new)
+    for text in new[: len(days)]:
+        assert datetime.strptime(text, "%m/%d/%Y").day > 12
+    assert re.fullmatch("[0-9A-F]{32}", new[-3]) and re.fullmatch("([0-9]{10}[a-f]{4}[A-F]{2}){2}", new[-2])
+    assert not {*secrets} & {*new}
+
+
 def test_recurring_lines(spark):
     rows = [(i, f"{PROSE[i * 40 : i * 40 + 300]}\nPage {i} of the report\nall {chr(97 + i) * 3} words here differ") for i in range(12)]
     out = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_documents=10).collect()
