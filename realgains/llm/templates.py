@@ -17,6 +17,8 @@ from realgains.llm.tables import documents, save
 FIELD = "<*>"
 #: Leading words that a place in the tree depends on.
 DEPTH = 3
+#: Up to so many words a line needs the full number of texts to recur; a longer one needs fewer.
+SHORT_LINE = 4
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -31,13 +33,19 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select("doc_id", "text_hash", "line_no", F.length("line").alias("size"), masked.alias("masked"))
-        .withColumns({"place": F.xxhash64(spaces, F.substring_index("masked", " ", DEPTH)), "line": F.xxhash64("masked")})
+        .withColumns({"n_words": spaces + 1, "place": F.xxhash64(spaces, F.substring_index("masked", " ", DEPTH)), "line": F.xxhash64("masked")})
     )
 
 
 def in_documents(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """The values of ``key`` that at least ``least`` different texts have; copies of a text count once."""
-    return rows.select(key, "text_hash").distinct().groupBy(key).count().where(F.col("count") >= least).select(key)
+    """The values of ``key`` that enough different texts have; copies of a text count once.
+
+    Lines of up to SHORT_LINE words need ``least`` texts. The number falls as
+    lines get longer, down to 2, since long lines do not recur by chance.
+    """
+    needed = F.greatest(F.lit(2), F.least(F.lit(least), F.ceil(F.lit(least * SHORT_LINE) / F.col("n_words"))))
+    counted = rows.select(key, "n_words", "text_hash").distinct().groupBy(key, "n_words").count()
+    return counted.where(F.col("count") >= needed).select(key).distinct()
 
 
 def generalise(lines: DataFrame, agreement: float = 0.5, similarity: float = 0.7) -> DataFrame:
@@ -63,7 +71,7 @@ def generalise(lines: DataFrame, agreement: float = 0.5, similarity: float = 0.7
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 20, most_dropped: float = 0.5) -> DataFrame:
-    """Drop the lines whose template recurs in ``least_documents`` or more different texts.
+    """Drop the lines whose template recurs in ``least_documents`` or more different texts, or in fewer if it is long.
 
     ``docs`` has ``doc_id`` and ``text``; its other columns stay. A document
     that would lose more than ``most_dropped`` of its characters stays whole:

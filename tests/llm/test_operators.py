@@ -139,6 +139,19 @@ def test_recurring_lines(spark):
         assert "of the report" not in r.text and PROSE[r.doc_id * 40 : r.doc_id * 40 + 300] in r.text
 
 
+def cleaned(spark, added):
+    """Texts of unlike prose, each with one more line, without their recurring lines."""
+    rng = random.Random(6)
+    own = ["\n".join(" ".join(f"{rng.getrandbits(40):x}".translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(15)) for _ in range(9)) for _ in added]
+    docs = spark.createDataFrame([(i, f"{o}\n{line}") for i, (o, line) in enumerate(zip(own, added, strict=True))], "doc_id long, text string")
+    return [r.text == own[r.doc_id] for r in templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_long_lines_recur_in_fewer_texts(spark):
+    passage = " ".join(PROSE.split()[:55])
+    assert cleaned(spark, [passage] * 2 + ["see also"] * 19) == [True] * 2 + [False] * 19
+
+
 def test_token_files_and_packing(docs, ids, scratch):
     token_files.write_token_files(docs, default_tokenizer(), f"{scratch}/t")
     rows = {r.doc_id: r for r in token_files.read_token_files(docs.sparkSession, f"{scratch}/t").collect()}
