@@ -2,14 +2,17 @@
 
 A line's place in the tree is its number of words and its leading words, with
 every word that has a digit taken as a variable field. Lines at one place are
-generalised further: where most of them agree on a word the template keeps
-it, elsewhere it has a field. Templates that recur across documents are
-dropped from the texts. All of it is built-in functions, joins and groupings.
+grouped by each third of their other words and generalised within each group:
+where most texts agree on a word the template keeps it, elsewhere it has a
+field. So a place has as many templates as its lines need, and a varying word
+spoils one grouping of three at most. Templates that recur across documents
+are dropped from the texts. All of it is built-in functions, joins and
+groupings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realgains.llm.tables import documents, save
@@ -17,6 +20,8 @@ from realgains.llm.tables import documents, save
 FIELD = "<*>"
 #: Leading words that a place in the tree depends on.
 DEPTH = 3
+#: Parts of the words after those, by each of which the lines at a place are grouped.
+PARTS = 3
 #: Up to so many words a line needs the full number of texts to recur; a longer one needs fewer.
 SHORT_LINE = 4
 
@@ -48,26 +53,40 @@ def in_documents(rows: DataFrame, key: str, least: int) -> DataFrame:
     return counted.where(F.col("count") >= needed).select(key).distinct()
 
 
-def generalise(lines: DataFrame, agreement: float = 0.5, similarity: float = 0.7) -> DataFrame:
-    """Template of each distinct line at its place: ``line`` and ``template``.
+def generalise(lines: DataFrame, least: int, agreement: float = 0.5, similarity: float = 0.7) -> DataFrame:
+    """Templates of each distinct line: ``line`` and ``template``, a row for each template that the line follows.
 
-    A word is part of the place's template if at least ``agreement`` of the
-    lines there have it. A line follows the template if it has all these words
-    and they are at least ``similarity`` of its words; else it is a template
-    of its own.
+    A word is part of a group's template if at least ``agreement`` of the texts
+    there have it. A line follows the template if it has all these words and
+    they are at least ``similarity`` of its words. Each line is a template of
+    its own besides.
     """
-    distinct = save(lines.groupBy("place", "line").agg(F.split(F.first("masked"), " ").alias("words"), F.count("*").alias("n")), "distinct-lines")
+    words = F.split("masked", " ")
+    rest = F.greatest(F.size("words") - DEPTH, F.lit(0))
+
+    def part(k: int) -> Column:
+        start, end = (F.floor(rest * x / PARTS).cast("int") for x in (k, k + 1))
+        return F.xxhash64("place", F.lit(k), F.slice("words", start + DEPTH + 1, end - start))
+
+    grouped = (
+        lines.select("place", "line", "n_words", "text_hash", words.alias("words")).dropDuplicates(["line", "text_hash"])
+        .withColumn("group", F.explode(F.array(*map(part, range(PARTS)))))
+    )
+    grouped = save(grouped.join(in_documents(grouped, "group", least), "group", "left_semi"), "grouped-lines")
+    texts = grouped.groupBy("group").agg(F.count_distinct("text_hash").alias("texts"))
     fields = (
-        distinct.select("place", "n", F.posexplode("words").alias("at", "word"))
-        .groupBy("place", "at", "word").agg(F.sum("n").alias("n"))
-        .groupBy("place", "at").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("n"))
-        .select("place", "at", F.when(F.col("top.n") >= agreement * F.col("n"), F.col("top.word")).alias("word"))
-        .groupBy("place").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).word.alias("kept"))
-    )  # a place's template is as long as its lines
+        grouped.select("group", "text_hash", F.posexplode("words").alias("at", "word")).distinct()
+        .groupBy("group", "at", "word").count()
+        .groupBy("group", "at").agg(F.max(F.struct("count", "word")).alias("top"))
+        .join(texts, "group")
+        .select("group", "at", F.when(F.col("top.count") >= agreement * F.col("texts"), F.col("top.word")).alias("word"))
+        .groupBy("group").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).word.alias("kept"))
+    )  # a group's template is as long as its lines
     agrees = F.forall(F.zip_with("words", "kept", lambda w, k: k.isNull() | (w == k)), lambda x: x)
     share = F.size(F.filter("kept", lambda k: k.isNotNull())) / F.size("kept")
-    follows = agrees & (share >= similarity)
-    return distinct.join(fields, "place").select("line", F.when(follows, F.col("place")).otherwise(F.col("line")).alias("template"))
+    template = F.xxhash64("place", F.transform("kept", lambda k: F.coalesce(k, F.lit(""))))
+    follows = grouped.dropDuplicates(["group", "line"]).join(fields, "group").where(agrees & (share >= similarity)).select("line", template.alias("template"))
+    return follows.unionAll(lines.select("line", F.col("line").alias("template"))).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 20, most_dropped: float = 0.5) -> DataFrame:
@@ -84,7 +103,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 20, most_droppe
     lines = split_lines(docs)
     slim = save(lines.drop("masked"), "lines")
     busy = save(in_documents(slim, "place", least_documents), "busy-places")
-    templates = save(generalise(lines.join(busy, "place", "left_semi")), "templates")
+    templates = save(generalise(lines.join(busy, "place", "left_semi"), least_documents), "templates")
     placed = slim.join(templates, "line")
     recurring = in_documents(placed, "template", least_documents)
     dropped = (

@@ -152,6 +152,13 @@ def test_long_lines_recur_in_fewer_texts(spark):
     assert cleaned(spark, [passage] * 2 + ["see also"] * 19) == [True] * 2 + [False] * 19
 
 
+def test_templates_at_one_place_do_not_hide_each_other(spark):
+    names = ["".join(RANDOM.choices("abcdefgh", k=8)) for _ in range(60)]
+    first = [f"this page was written by {n} for the readers of our town" for n in names[:30]]
+    second = [f"this page was last changed when {n} had found some new errors" for n in names[30:]]
+    assert all(cleaned(spark, first + second))
+
+
 def test_token_files_and_packing(docs, ids, scratch):
     token_files.write_token_files(docs, default_tokenizer(), f"{scratch}/t")
     rows = {r.doc_id: r for r in token_files.read_token_files(docs.sparkSession, f"{scratch}/t").collect()}
