@@ -161,7 +161,9 @@ def learned_cuts(docs: DataFrame, chosen: DataFrame, weights: tuple[Column, Colu
     Toxic documents say nothing about the least score, as their prose may be good.
     """
     held = docs.select("doc_id", "text").join(F.broadcast(chosen.where("held_out")), "doc_id")
-    rows = measured(held, *weights).where(f"not {BASE_FAILED}").select("trusted", "toxic", "__found.score", "__found.toxicity").limit(MOST_LABELLED).collect()
+    found = measured(held, *weights).select("doc_id", "trusted", "toxic", "__found.*", F.expr(BASE_FAILED).alias("base_failed"))
+    # Filtered here: Spark would move the filter before the join and measure every document for it.
+    rows = [r for r in found.dropDuplicates(["doc_id"]).collect() if not r.base_failed]
     return (
         best_cut([r.score for r in rows if not r.trusted and not r.toxic], [r.score for r in rows if r.trusted], LEAST_SCORE),
         best_cut([r.toxicity for r in rows if not r.toxic], [r.toxicity for r in rows if r.toxic], math.inf),
