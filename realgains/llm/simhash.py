@@ -69,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(of, schema)
 
 
-def _join_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+def join_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
     """Give linked rows the same, smallest label; ``label`` points from each row to its group's first."""
     while True:
         a, b = label[i], label[j]
@@ -102,7 +102,7 @@ def link_tiles(left: np.ndarray, right: np.ndarray | None, bits: int) -> tuple[n
             if counts[a] - counts[b_end - 1] > bits:
                 continue
             i, j = np.nonzero(np.bitwise_count(every[a:a_end, None] ^ every[None, b:b_end]) <= bits)
-            _join_labels(label, i + a, j + b)
+            join_labels(label, i + a, j + b)
     linked = np.flatnonzero(label != np.arange(len(every)))
     return every[linked], every[label[linked]]
 
