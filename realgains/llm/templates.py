@@ -1,13 +1,17 @@
 """Recurring lines: a tree of line templates over the whole corpus.
 
 A line's place in the tree is its number of words and its leading words, with
-every word that has a digit taken as a variable field. Lines at one place are
-grouped by each third of their other words and generalised within each group:
-where most texts agree on a word the template keeps it, elsewhere it has a
-field. So a place has as many templates as its lines need, and a varying word
-spoils one grouping of three at most. Templates that recur across documents
-are dropped from the texts. All of it is built-in functions, joins and
-groupings.
+every word that has a digit taken as a variable field. At a place, a word
+belongs to a line's template if about as many texts have it there as have the
+line's other words; words that are much rarer there are fields. So a place has
+as many templates as its lines need, and a template any number of fields.
+Templates that recur across documents are dropped from the texts.
+
+Near copies repeat each other's lines without any of them being boilerplate.
+So a text has several marks, each taken from one of its lines by a hash that
+favours long ones. Near copies share most marks, and texts that share marks
+hardly add to the number of texts that a template needs. All of it is built-in
+functions, joins and groupings.
 """
 
 from __future__ import annotations
@@ -20,106 +24,113 @@ from realgains.llm.tables import documents, save
 FIELD = "<*>"
 #: Leading words that a place in the tree depends on.
 DEPTH = 3
-#: Parts of the words after those, by each of which the lines at a place are grouped.
-PARTS = 3
 #: Up to so many words a line needs the full number of texts to recur; a longer one needs fewer.
 SHORT_LINE = 4
+#: A word is a field if less than this share of the texts has it that has the line's middle word in frequency.
+AGREEMENT = 0.5
+#: The least share of a template's words that are no fields.
+SIMILARITY = 0.5
+WORD = r"[^\x20\x09-\x0D]"
+#: Marks of a text.
+MARKS = 8
+
+
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """A row per line that has a word: its document, number, length, masked text and place in the tree.
+    """A row per line that has a word: its text, number, masked text, hash and place in the tree.
 
     Words are what single spaces separate.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    lines = docs.select(text_hash().alias("text_hash"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", FIELD)).otherwise(F.col("line"))
     spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
     return (
-        lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc_id", "text_hash", "line_no", F.length("line").alias("size"), masked.alias("masked"))
+        lines.where(F.col("line").rlike(WORD)).select("text_hash", "line_no", masked.alias("masked"))
         .withColumns({"n_words": spaces + 1, "place": F.xxhash64(spaces, F.substring_index("masked", " ", DEPTH)), "line": F.xxhash64("masked")})
     )
 
 
-def in_documents(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """The values of ``key`` that enough different texts have; copies of a text count once.
+def text_marks(docs: DataFrame) -> DataFrame:
+    """The marks of each text: hashes of the two words that begin or end a line, a long line being chosen more often."""
 
-    Lines of up to SHORT_LINE words need ``least`` texts. The number falls as
-    lines get longer, down to 2, since long lines do not recur by chance.
-    """
-    needed = F.greatest(F.lit(2), F.least(F.lit(least), F.ceil(F.lit(least * SHORT_LINE) / F.col("n_words"))))
-    counted = rows.select(key, "n_words", "text_hash").distinct().groupBy(key, "n_words").count()
-    return counted.where(F.col("count") >= needed).select(key).distinct()
+    def mark(k: int) -> Column:
+        def chance(line: Column) -> Column:
+            words = F.xxhash64(F.substring_index(line, " ", 2 if k % 2 else -2), F.lit(k))
+            even = (F.shiftrightunsigned(words, 11) + 1) / F.lit(float(2**53))
+            return F.struct((-F.ln(even) / F.length(line)).alias("late"), words.alias("words"))
+
+        return F.array_min(F.transform("lines", chance))["words"]
+
+    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) > 0)
+    return docs.select(text_hash().alias("text_hash"), lines.alias("lines")).select("text_hash", F.array(*map(mark, range(MARKS))).alias("marks"))
 
 
-def generalise(lines: DataFrame, least: int, agreement: float = 0.5, similarity: float = 0.7) -> DataFrame:
-    """Templates of each distinct line: ``line`` and ``template``, a row for each template that the line follows.
+def needed(least: int) -> Column:
+    """How many texts a line of ``n_words`` words must stand in: ``least`` if it is short, down to 2 if it is long."""
+    return F.greatest(F.lit(2), F.least(F.lit(least), F.ceil(F.lit(least * SHORT_LINE) / F.col("n_words"))))
 
-    A word is part of a group's template if at least ``agreement`` of the texts
-    there have it. A line follows the template if it has all these words and
-    they are at least ``similarity`` of its words. Each line is a template of
-    its own besides.
+
+def generalise(lines: DataFrame, least: int) -> DataFrame:
+    """The template of each line that follows one: ``line`` and ``template``.
+
+    ``lines`` are distinct, with the number of ``texts`` that have each.
     """
-    words = F.split("masked", " ")
-    rest = F.greatest(F.size("words") - DEPTH, F.lit(0))
+    words = lines.select("line", "place", "n_words", "texts", F.posexplode(F.split("masked", " ")).alias("at", "word"))
+    words = save(words.select("line", "n_words", "texts", F.xxhash64("place", "at", "word").alias("word"), "at"), "line-words")
+    counted = words.groupBy("word").agg(F.sum("texts").alias("n"))
+    whole = words.join(counted, "word").groupBy("line", "n_words").agg(F.sort_array(F.collect_list(F.struct("at", "word", "n"))).alias("words"))
+    usual = F.sort_array("words.n")[F.floor(F.col("n_words") / 2).cast("int")]
+    fixed = F.filter("words", lambda w: w["n"] >= AGREEMENT * F.col("usual"))
+    found = whole.withColumn("usual", usual).where(F.col("usual") >= needed(least)).select("line", "n_words", fixed.alias("fixed"))
+    return found.where(F.size("fixed") >= SIMILARITY * F.col("n_words")).select("line", F.xxhash64("n_words", "fixed.word").alias("template"))
+
+
+def recurring(placed: DataFrame, least: int) -> DataFrame:
+    """The templates that enough texts have, near copies aside.
+
+    Of the texts needed, over half must remain when near copies are set off: a
+    mark that one text has counts 1, and one that n texts have counts 1 - n / 2,
+    which makes up for those of their near copies that lost it. The mean over
+    all marks is the number of texts that remain.
+    """
+    marks = placed.select("template", "n_words", F.posexplode("marks").alias("k", "mark")).groupBy("template", "n_words", "k", "mark").agg(F.count("*").alias("n"))
+    worth = F.when(F.col("n") == 1, 1.0).otherwise(1 - F.col("n") / 2)
+    spread = marks.groupBy("template", "n_words").agg((F.sum("n") / MARKS).alias("texts"), (F.sum(worth) / MARKS).alias("apart"))
+    return spread.where((F.col("texts") >= needed(least)) & (F.col("apart") > needed(least) / 2)).select("template")
 
-    def part(k: int) -> Column:
-        start, end = (F.floor(rest * x / PARTS).cast("int") for x in (k, k + 1))
-        return F.xxhash64("place", F.lit(k), F.slice("words", start + DEPTH + 1, end - start))
 
-    grouped = (
-        lines.select("place", "line", "n_words", "text_hash", words.alias("words")).dropDuplicates(["line", "text_hash"])
-        .withColumn("group", F.explode(F.array(*map(part, range(PARTS)))))
-    )
-    grouped = save(grouped.join(in_documents(grouped, "group", least), "group", "left_semi"), "grouped-lines")
-    texts = grouped.groupBy("group").agg(F.count_distinct("text_hash").alias("texts"))
-    fields = (
-        grouped.select("group", "text_hash", F.posexplode("words").alias("at", "word")).distinct()
-        .groupBy("group", "at", "word").count()
-        .groupBy("group", "at").agg(F.max(F.struct("count", "word")).alias("top"))
-        .join(texts, "group")
-        .select("group", "at", F.when(F.col("top.count") >= agreement * F.col("texts"), F.col("top.word")).alias("word"))
-        .groupBy("group").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).word.alias("kept"))
-    )  # a group's template is as long as its lines
-    agrees = F.forall(F.zip_with("words", "kept", lambda w, k: k.isNull() | (w == k)), lambda x: x)
-    share = F.size(F.filter("kept", lambda k: k.isNotNull())) / F.size("kept")
-    template = F.xxhash64("place", F.transform("kept", lambda k: F.coalesce(k, F.lit(""))))
-    follows = grouped.dropDuplicates(["group", "line"]).join(fields, "group").where(agrees & (share >= similarity)).select("line", template.alias("template"))
-    return follows.unionAll(lines.select("line", F.col("line").alias("template"))).distinct()
-
-
-def drop_recurring_lines(docs: DataFrame, least_documents: int = 20, most_dropped: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = 20) -> DataFrame:
     """Drop the lines whose template recurs in ``least_documents`` or more different texts, or in fewer if it is long.
 
-    ``docs`` has ``doc_id`` and ``text``; its other columns stay. A document
-    that would lose more than ``most_dropped`` of its characters stays whole:
-    it is a copy of others, for near-duplicate removal to judge, and not a text
-    with boilerplate. Null and empty texts stay, and so do lines without words.
-    Repeated rows are treated alike. Adds ``n_dropped_lines`` (an input column
-    of that name is replaced).
+    ``docs`` has ``text``; its other columns stay. Equal texts count once, and
+    a group of near copies hardly more. Null and empty texts stay, and so do
+    lines without words. Repeated rows are treated alike. Adds
+    ``n_dropped_lines`` (an input column of that name is replaced).
     """
     docs = docs.drop("n_dropped_lines")
     lines = split_lines(docs)
     slim = save(lines.drop("masked"), "lines")
-    busy = save(in_documents(slim, "place", least_documents), "busy-places")
-    templates = save(generalise(lines.join(busy, "place", "left_semi"), least_documents), "templates")
-    placed = slim.join(templates, "line")
-    recurring = in_documents(placed, "template", least_documents)
+    several = slim.groupBy("place", "n_words").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.count("*").alias("n"))
+    busy = save(several.where((F.col("a") != F.col("b")) & (F.col("n") >= needed(least_documents))).select("place"), "busy-places")
+    shared = save(slim.join(busy, "place", "left_semi").drop("line_no", "place").distinct(), "shared-lines")
+    texts = shared.groupBy("line").agg(F.count("*").alias("texts"))
+    distinct = lines.join(busy, "place", "left_semi").select("line", "place", "n_words", "masked").dropDuplicates(["line"])
+    templates = save(generalise(distinct.join(texts, "line"), least_documents), "templates")
+    placed = shared.join(templates, "line").select("text_hash", "template", "n_words").distinct()
+    marks = text_marks(docs).join(save(placed.select("text_hash").distinct(), "texts-with-templates"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    repeated = recurring(placed.join(marks, "text_hash"), least_documents)
     dropped = (
-        placed.join(recurring, "template", "left_semi")
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("line_no", "size"))).alias("__drop"))
-        .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__drop")
+        slim.join(save(templates.join(repeated, "template", "left_semi").select("line"), "recurring-lines"), "line", "left_semi")
+        .groupBy("text_hash").agg(F.collect_set("line_no").alias("__numbers")).withColumnRenamed("text_hash", "__hash")
     )
-    lost = F.aggregate("__drop", F.lit(0), lambda n, x: n + x["size"])
-    numbers = F.when(lost <= most_dropped * F.length("text"), F.col("__drop.line_no"))
-    joined = docs.join(dropped, docs.doc_id.eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__hash")), "left")
+    joined = docs.join(dropped, text_hash() == F.col("__hash"), "left")
     # Mark the dropped lines by number; array_except would also drop equal lines that stay.
-    parts = F.split("text", "\n")
-    flagged = F.transform(parts, lambda line, k: F.when(~F.array_contains(F.col("__numbers"), k), line))
+    flagged = F.transform(F.split("text", "\n"), lambda line, k: F.when(~F.array_contains(F.col("__numbers"), k), line))
     kept = F.array_join(F.filter(flagged, lambda line: line.isNotNull()), "\n")
-    out = joined.withColumn("__numbers", numbers)
-    return out.withColumns({
+    return joined.withColumns({
         "text": F.when(F.col("__numbers").isNull(), F.col("text")).otherwise(kept),
         "n_dropped_lines": F.coalesce(F.when(F.col("__numbers").isNotNull(), F.size("__numbers")), F.lit(0)),
     }).select(*docs.columns, "n_dropped_lines")
