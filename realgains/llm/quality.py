@@ -3,11 +3,12 @@
 Words and word pairs are hashed into buckets. Their frequencies in trusted
 documents and in the whole corpus make two multinomials; a document's score is
 its mean log-likelihood ratio, and every document is held against one
-threshold, which labelled documents outside the trusted frequencies set. A few
-toxic words hardly move the mean of a long text, so each text is also held
-against its most toxic word: the one that toxic documents have most often for
-how often other labelled documents have it. All of it is built-in functions
-within a row, so texts are never shuffled.
+threshold, which labelled documents outside the trusted frequencies set. A
+second mean ratio compares toxic documents with all labelled ones. It counts
+the beginnings of words, so that it knows forms it has not seen, and only those
+that toxic documents have significantly more often, so that the other words of
+a long text do not hide them. All of it is built-in functions within a row, so
+texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 16
 #: The least score per word and pair where no labels set one.
 LEAST_SCORE = -0.25
+#: Letters of a word that the toxic ratio looks at.
+STEM = 5
+#: How many standard deviations above chance toxic documents must have a beginning to count.
+SIGNIFICANT = 4
 #: Most labelled documents to learn from; of more, those with the smallest hashes are taken.
 MOST_LABELLED = 100_000
 #: One of so many labelled documents is held out to set the threshold.
 HELD_OUT = 5
-BASE_FAILED = "(__found.n_words < 50 or 100 * __found.n_repeat_words > 50 * __found.n_words)"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,6 +50,11 @@ def hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def stems(words: Column) -> Column:
+    """Hashes of the words' first letters, in lower case."""
+    return F.transform(words, lambda w: F.xxhash64(F.lower(F.substring(w, 1, STEM))))
+
+
 def pairs(hashes: Column) -> Column:
     """A hash of each two neighbours; of pairs' hashes, one of each three words."""
     return F.zip_with(
@@ -75,6 +84,11 @@ def bucket(hash_: Column) -> Column:
     return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
 
 
+def base_failed(counts: Column) -> Column:
+    """Whether a text has too few words or too many repeated ones."""
+    return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
+
+
 def chosen_labels(labels: DataFrame) -> DataFrame:
     """One row per labelled document: ``doc_id``, ``trusted``, ``toxic`` and whether it is ``held_out``."""
     labels = labels.withColumns({c: F.lit(c == "trusted") for c in ("trusted", "toxic") if c not in labels.columns})
@@ -88,35 +102,38 @@ def chosen_labels(labels: DataFrame) -> DataFrame:
 def bucket_weights(docs: DataFrame, chosen: DataFrame) -> tuple[list[float], list[float]]:
     """Two log ratios for each bucket, of a count to the count expected.
 
-    The first compares occurrences in trusted documents with those in all, the
-    second toxic documents that have the word with all labelled ones. Counts
-    start at 1, so rare words weigh little.
+    The first compares occurrences of words and pairs in trusted documents with
+    those in all. The second compares toxic documents that have a beginning of a
+    word with all labelled ones, and is 0 unless they have it significantly more
+    often. Counts start at 1, so rare words weigh little.
     """
     known = chosen.where("not held_out").select("doc_id", "trusted", "toxic")
     text = F.coalesce("text", F.lit(""))
 
-    def entries(hashed: Column) -> Column:
-        """Buckets of words and pairs; for labelled documents also those of its different words, after the others."""
-        own = F.array_distinct(F.transform(hashed, lambda h: bucket(h) + BUCKETS))
-        both = F.transform(F.concat(hashed, pairs(hashed)), bucket)
+    def entries(words: Column) -> Column:
+        """Buckets of words and pairs; for labelled documents also those of its different beginnings, after the others."""
+        both = bind(hashes(words), lambda h: F.transform(F.concat(h, pairs(h)), bucket))
+        own = F.array_distinct(F.transform(stems(words), lambda h: bucket(h) + BUCKETS))
         return F.when(F.col("toxic").isNull(), both).otherwise(F.concat(both, own))
 
     found = (
         docs.select("doc_id", text.alias("text")).join(F.broadcast(known), "doc_id", "left")
-        .select("trusted", "toxic", F.explode(bind(hashes(words_of(F.col("text"))), entries)).alias("bucket"))
+        .select("trusted", "toxic", F.explode(bind(words_of(F.col("text")), entries)).alias("bucket"))
         .groupBy("bucket").agg(F.count_if("trusted").alias("trusted"), F.count_if("toxic").alias("toxic"), F.count("*").alias("every")).collect()
     )  # at most twice BUCKETS rows
 
-    def ratios(counts: list[tuple[int, int, int]]) -> list[float]:
+    def ratios(counts: list[tuple[int, int, int]], deviations: float) -> list[float]:
         share = sum(n for _, n, _ in counts) / max(sum(every for *_, every in counts), 1)
         weights = [0.0] * BUCKETS
         for at, n, every in counts:
-            weights[at] = math.log((n + 1) / (every * share + 1))
+            expected = every * share
+            if n >= expected + deviations * math.sqrt(expected * (1 - share) + 1):
+                weights[at] = math.log((n + 1) / (expected + 1))
         return weights
 
     return (
-        ratios([(r.bucket, r.trusted, r.every) for r in found if r.bucket < BUCKETS]),
-        ratios([(r.bucket - BUCKETS, r.toxic, r.every) for r in found if r.bucket >= BUCKETS]),
+        ratios([(r.bucket, r.trusted, r.every) for r in found if r.bucket < BUCKETS], -math.inf),
+        ratios([(r.bucket - BUCKETS, r.toxic, r.every) for r in found if r.bucket >= BUCKETS], SIGNIFICANT),
     )
 
 
@@ -139,16 +156,17 @@ def literal(weights: list[float]) -> Column:
 
 
 def measured(docs: DataFrame, weights: Column, toxic_weights: Column) -> DataFrame:
-    """Add ``__found``: the counts of words, the score and the weight of the most toxic word of every text."""
+    """Add ``__found``: the counts of words and both mean ratios of every text."""
 
     def measure(words: Column, hashed: Column, paired: Column) -> Column:
         total = F.aggregate(F.concat(hashed, paired), F.lit(0.0), lambda s, h: s + F.get(weights, bucket(h)))
+        toxic = F.aggregate(stems(words), F.lit(0.0), lambda s, h: s + F.get(toxic_weights, bucket(h)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(paired).cast("long").alias("n_repeat_words"),
             (total / F.greatest(F.size(hashed) + F.size(paired), F.lit(1))).alias("score"),
-            F.coalesce(F.array_max(F.transform(hashed, lambda h: F.get(toxic_weights, bucket(h)))), F.lit(0.0)).alias("toxicity"),
+            (toxic / F.greatest(F.size(words), F.lit(1))).alias("toxicity"),
         )
 
     words = words_of(F.coalesce("text", F.lit("")))
@@ -161,7 +179,7 @@ def learned_cuts(docs: DataFrame, chosen: DataFrame, weights: tuple[Column, Colu
     Toxic documents say nothing about the least score, as their prose may be good.
     """
     held = docs.select("doc_id", "text").join(F.broadcast(chosen.where("held_out")), "doc_id")
-    found = measured(held, *weights).select("doc_id", "trusted", "toxic", "__found.*", F.expr(BASE_FAILED).alias("base_failed"))
+    found = measured(held, *weights).select("doc_id", "trusted", "toxic", "__found.*").withColumn("base_failed", base_failed(F.struct("n_words", "n_repeat_words")))
     # Filtered here: Spark would move the filter before the join and measure every document for it.
     rows = [r for r in found.dropDuplicates(["doc_id"]).collect() if not r.base_failed]
     return (
@@ -179,9 +197,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     that column all are) and ``toxic`` (without it none is). Toxic documents
     are never trusted. A text fails the base rules with fewer than 50 words
     or with over half of its words in repeated three-word windows; others are
-    kept if they score as trusted documents do and have no word as toxic as
-    toxic documents have. Repeated rows get the same
-    verdict each.
+    kept if they score as trusted documents do and not as toxic ones. Repeated
+    rows get the same verdict each.
     """
     chosen = save(chosen_labels(labels), "labels")
     weights = tuple(map(literal, bucket_weights(docs, chosen)))
@@ -193,13 +210,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "__symbols": n_symbols.cast("long"),
         "__lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     })
+    # Bound, so that a filter on the verdict measures each text once and not once per use.
+    passed = lambda f: ~base_failed(f) & (f["score"] >= F.lit(least_score)) & (f["toxicity"] < F.lit(toxic_from))
+    counts = F.col("__found")
     added = {
-        "n_words": "__found.n_words", "word_chars": "__found.word_chars", "n_symbols": "__symbols",
-        "n_dup_lines": "__lines", "n_repeat_words": "__found.n_repeat_words", "score": "__found.score",
-        "toxicity": "__found.toxicity", "base_failed": BASE_FAILED,
-        "kept": f"not {BASE_FAILED} and __found.score >= double('{least_score}') and __found.toxicity < double('{toxic_from}')",
+        "n_words": counts["n_words"], "word_chars": counts["word_chars"], "n_symbols": F.col("__symbols"), "n_dup_lines": F.col("__lines"),
+        "n_repeat_words": counts["n_repeat_words"], "score": counts["score"], "toxicity": counts["toxicity"],
+        "base_failed": bind(counts, base_failed), "kept": bind(counts, passed),
     }
-    return found.select(*(c for c in docs.columns if c not in added), *(F.expr(e).alias(c) for c, e in added.items()))
+    return found.select(*(c for c in docs.columns if c not in added), *(value.alias(name) for name, value in added.items()))
 
 
 def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from realgains.llm.quality import bind
 from realgains.llm.tables import documents, save
 
 FIELD = "<*>"
@@ -83,9 +84,9 @@ def generalise(lines: DataFrame, least: int) -> DataFrame:
     counted = words.groupBy("word").agg(F.sum("texts").alias("n"))
     whole = words.join(counted, "word").groupBy("line", "n_words").agg(F.sort_array(F.collect_list(F.struct("at", "word", "n"))).alias("words"))
     usual = F.sort_array("words.n")[F.floor(F.col("n_words") / 2).cast("int")]
-    fixed = F.filter("words", lambda w: w["n"] >= AGREEMENT * F.col("usual"))
-    found = whole.withColumn("usual", usual).where(F.col("usual") >= needed(least)).select("line", "n_words", fixed.alias("fixed"))
-    return found.where(F.size("fixed") >= SIMILARITY * F.col("n_words")).select("line", F.xxhash64("n_words", "fixed.word").alias("template"))
+    fixed = bind(usual, lambda n: F.when(n >= needed(least), F.filter("words", lambda w: w["n"] >= AGREEMENT * n)["word"]))
+    found = whole.select("line", "n_words", fixed.alias("fixed"))
+    return found.where(F.size("fixed") >= SIMILARITY * F.col("n_words")).select("line", F.xxhash64("n_words", "fixed").alias("template"))
 
 
 def recurring(placed: DataFrame, least: int) -> DataFrame:
