@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
-from realgains.functions.columns import cents, normalized_symbol, same_amount, utc_day
+from realgains.functions.columns import AMOUNT_SUM_TYPE, MATCH_TYPE, TAX_TYPE, cents, normalized_symbol, same_amount, utc_day
 from realgains.operators.ledger import BUY, SELL, latest_trade_versions, sell_trades, symbol_buckets_wide
 from realgains.operators.matching import long_term_lines, short_term_lines
 from realgains.plans.segregate import date_short_term, residual_amounts
@@ -91,6 +91,20 @@ def unknown_statement_symbols(
     )
 
 
+def _named_totals(totals: DataFrame, rule: PeriodRule, keys: Sequence[str]) -> DataFrame:
+    """The totals of a symbol's earlier period, its later one and both, a row each, in this ``_order``."""
+    named = [
+        (rule.before_label, "before_value", "before_last_date"),
+        (rule.after_label, "after_value", "after_last_date"),
+        ("both", "total_trade_value", "last_trade_date"),
+    ]
+    each = F.array(*[
+        F.struct(F.lit(k).alias("_order"), F.lit(name).alias("matched_total"), F.col(value).alias("_total"), F.col(day).alias("trade_date"))
+        for k, (name, value, day) in enumerate(named)
+    ])
+    return totals.select(*keys, F.col("symbol").alias("ledger_symbol"), F.inline(each))
+
+
 def renamed_symbol_matches(
     statements: DataFrame,
     ledger: DataFrame,
@@ -105,16 +119,7 @@ def renamed_symbol_matches(
     Several ``candidates`` make the proposal ambiguous.
     """
     totals = symbol_buckets_wide(latest_trade_versions(ledger), rule, keys, marker)
-    named = [
-        (rule.before_label, "before_value", "before_last_date"),
-        (rule.after_label, "after_value", "after_last_date"),
-        ("both", "total_trade_value", "last_trade_date"),
-    ]
-    each = F.array(*[
-        F.struct(F.lit(k).alias("_order"), F.lit(name).alias("matched_total"), F.col(value).alias("_total"), F.col(day).alias("trade_date"))
-        for k, (name, value, day) in enumerate(named)
-    ])
-    amounts = totals.select(*keys, F.col("symbol").alias("ledger_symbol"), F.inline(each))
+    amounts = _named_totals(totals, rule, keys)
     lines = statements.dropDuplicates(["line_id"]).join(totals.select(*keys, "symbol"), [*keys, "symbol"], "left_anti")
     cond = [lines[k] == amounts[k] for k in keys] + [same_amount(cents(lines["sell_value"]), amounts["_total"])]
     columns = ["line_id", *keys, "term", "symbol", "sell_value"]
@@ -128,6 +133,37 @@ def renamed_symbol_matches(
     )
 
 
+def near_amount_matches(
+    statements: DataFrame,
+    ledger: DataFrame,
+    most: int = 1,
+    rule: PeriodRule = STRICT_RULE,
+    keys: Sequence[str] = ACCOUNT_KEYS,
+    marker: str = BE_MARKER,
+) -> DataFrame:
+    """The ledger total that each line meets or misses by at most ``most`` rupees, and the ``gap``.
+
+    Of several totals, one of the line's own symbol goes first, then the
+    nearest. Amounts are dealt to cells ``most`` rupees wide, and a line meets
+    the totals of its own cell and the two beside it.
+    """
+    totals = _named_totals(symbol_buckets_wide(latest_trade_versions(ledger), rule, keys, marker), rule, keys)
+    amounts = totals.where(F.col("_total").isNotNull()).withColumn("_cell", F.floor(F.col("_total") / most).cast("bigint"))
+    cell = F.floor(F.col("sell_value") / most).cast("bigint")
+    lines = statements.dropDuplicates(["line_id"]).select(
+        "line_id", *keys, "term", "symbol", "sell_value", F.explode(F.sequence(cell - 1, cell + 1)).alias("_cell")
+    )
+    gap = (F.col("sell_value").cast(MATCH_TYPE) - F.col("_total").cast(MATCH_TYPE)).cast(AMOUNT_SUM_TYPE)
+    near = lines.join(amounts, [*keys, "_cell"]).withColumn("gap", gap).where(F.abs("gap") <= most)
+    best = F.struct(
+        (F.col("ledger_symbol") != F.col("symbol")).alias("other"), F.abs("gap").alias("far"), "ledger_symbol", "_order",
+        "matched_total", F.col("_total").cast(TAX_TYPE).alias("total"), "gap", "trade_date",
+    )
+    line = ["line_id", *keys, "term", "symbol", "sell_value"]
+    found = near.groupBy(*line).agg(F.min(best).alias("_best"))
+    return found.select(*line, *[f"_best.{c}" for c in ("ledger_symbol", "matched_total", "total", "gap", "trade_date")])
+
+
 def _dated_short_term(statements: DataFrame, ledger: DataFrame, rule: PeriodRule, keys: Sequence[str]) -> DataFrame:
     wide = symbol_buckets_wide(ledger, rule, keys)
     return date_short_term(short_term_lines(statements), wide, rule, keys)
@@ -205,6 +241,7 @@ __all__ = [
     "inner_marker_symbols",
     "late_trades",
     "lost_lines",
+    "near_amount_matches",
     "quantity_reconciliation",
     "renamed_symbol_matches",
     "unknown_statement_symbols",

@@ -9,18 +9,20 @@ calls; the operators they compose live in ``realgains.operators`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
 from realgains.functions.columns import utc_day
-from realgains.operators import approx, compare, ledger as led, matching, quality, reports, tax
-from realgains.plans import client_files, incremental, ingest, job, lots, restated, segregate as seg, subsets
+from realgains.operators import approx, compare, ledger as led, matching, quality, reports, securities, tax
+from realgains.plans import assignment, client_files, history, incremental, ingest, job, lots, restated, segregate as seg, subsets
 from realgains.sources import uploads as up
-from realgains.sources.sinks import new_work_dir, write_table
+from realgains.sources.sinks import new_work_dir, save, write_table
 from realgains.streaming import tables as keyed
 from realgains.streaming.ledger import TRADE_ID_RANGE
-from realgains.sources.tables import read_opening_lots, read_statements, read_tradebook, read_uploads, table_path
+from realgains.sources.tables import read_opening_lots, read_statements, read_symbol_changes, read_tradebook, read_uploads, table_path
 
 
 def tradebook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,14 @@ def opening_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_opening_lots(spark, table_path(data_dir, "opening_lots"))
 
 
+def security_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The security that each symbol names."""
+    changes = read_symbol_changes(spark, table_path(data_dir, "symbol_changes"))
+    return securities.security_identities(
+        tradebook(spark, data_dir), opening_lots(spark, data_dir), statements(spark, data_dir), changes
+    )
+
+
 # --- statement dating -------------------------------------------------------
 
 
@@ -483,3 +493,38 @@ def holding_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def lot_tax_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax on the dated lines against tax on gains rebuilt from lots."""
     return lots.lot_tax_comparison(tax_by_period(spark, data_dir), gains_by_lot(spark, data_dir))
+
+
+def unrealized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of the lots held on the day before the rate change, at their last market price."""
+    eve = STRICT_RULE.cutoff - dt.timedelta(days=1)
+    identities = save(security_identities(spark, data_dir), "securities")
+    return lots.unrealized_gains(tradebook(spark, data_dir), opening_lots(spark, data_dir), identities, eve)
+
+
+# --- single sells and near amounts ----------------------------------------------------------
+
+
+def assign_sells_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines dated by the single sells that make up their amounts, no sell serving two."""
+    identities = save(security_identities(spark, data_dir), "securities")
+    return assignment.assign_sells_to_lines(tradebook(spark, data_dir), statements(spark, data_dir), identities)
+
+
+def near_amount_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger total that each statement line meets or misses by at most one rupee."""
+    return quality.near_amount_matches(statements(spark, data_dir), tradebook(spark, data_dir))
+
+
+def tax_after_set_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax per account, period and term after loss set-off and long-term allowances."""
+    return tax.tax_after_set_off(tax_by_period(spark, data_dir))
+
+
+def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of each trade, stored with the deliveries up to the year-end run and then the later ones."""
+    ledger, target = tradebook(spark, data_dir), f"{new_work_dir(spark, 'ledger')}/history"
+    year_end = F.lit(restated.YEAR_END_RUN)
+    for part in (ledger.where(F.col("received_at") < year_end), ledger.where(F.col("received_at") >= year_end)):
+        history.add_deliveries(spark, part, target)
+    return history.trade_versions(spark, target)

@@ -46,6 +46,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's shared folder and return it as read back.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -75,4 +85,4 @@ def write_result_csv(dated: DataFrame, path: str, single_file: bool = False, mod
     out.write.mode(mode).options(**RESULT_CSV).csv(path)
 
 
-__all__ = ["RESULT_CSV", "RESULT_HEADER", "new_work_dir", "path_exists", "shared_root", "write_result_csv", "write_table"]
+__all__ = ["RESULT_CSV", "RESULT_HEADER", "new_work_dir", "path_exists", "save", "shared_root", "write_result_csv", "write_table"]

@@ -62,6 +62,16 @@ OPENING_LOT_COLUMNS: list[tuple[str, str]] = [
     ("price", "decimal(14,4)"),
 ]
 
+# Notices that a security goes by another symbol.
+SYMBOL_CHANGE_COLUMNS: list[tuple[str, str]] = [
+    ("change_id", "bigint"),
+    ("account_id", "bigint"),
+    ("exchange", "string"),
+    ("old_symbol", "string"),
+    ("new_symbol", "string"),
+    ("effective_date", "date"),
+]
+
 
 def ddl(columns: list[tuple[str, str]]) -> str:
     """DDL schema string for a column list."""
@@ -108,6 +118,11 @@ def read_opening_lots(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, OPENING_LOT_COLUMNS)
 
 
+def read_symbol_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Notices of changed symbols stored as Parquet."""
+    return read_parquet(spark, path, SYMBOL_CHANGE_COLUMNS)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
