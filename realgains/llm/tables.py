@@ -7,17 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from realgains.sources.sinks import new_work_dir
-
-
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and return it as read back.
-
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from realgains.sources.sinks import save
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +22,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
         rows = max(1, int(batch.num_rows * most_bytes / max(sizes, 1)))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+__all__ = ["documents", "save", "slices"]
