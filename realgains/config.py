@@ -76,3 +76,7 @@ class RateSchedule:
 
 
 DEFAULT_RATES = RateSchedule()
+
+# Long-term gains that stay free of tax in a year, by the period of the sale.
+LONG_TERM_ALLOWANCE_BEFORE = 100_000
+LONG_TERM_ALLOWANCE_AFTER = 125_000
