@@ -174,7 +174,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
 
     ``docs`` has ``doc_id`` (an integer) and ``text`` (null: empty); other
     columns are ignored. A document is its ids and an end id 0. Repeated rows
-    are written each, null numbers first.
+    are written each, null numbers first. Documents lie in ascending order: over
+    the folders of ``blocks`` by name, and within each by ``start``.
     """
     tokens = save(tokenize_in_order(docs, tokenizer_path), "ids")
     totals = tokens.where("ids is null").select("part", "start").collect()  # one row per task
@@ -184,7 +185,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     before = np.cumsum(sizes)
     lengths = code_lengths(sum_counts(tokens.where("ids is null")))
     spark = docs.sparkSession
-    spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").write.parquet(f"{path}/code")
+    ids_type = tokens.schema["doc_ids"].dataType.simpleString()
+    spark.createDataFrame([(lengths.tolist(), [])], f"lengths array<int>, doc_ids {ids_type}").write.parquet(f"{path}/code")
     codes = canonical_codes(lengths)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,27 +195,29 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
             for part, start, n, ids in zip(*(batch.column(i).to_pylist() for i in (0, 1, 3, 4)), strict=True):
                 width = "<u2" if len(ids) == 2 * sum(n) else "<u4"
                 bits, offsets = encode_bits(np.frombuffer(ids, width), codes, lengths)
-                coded.append((int(before[part]) + start, bits, offsets.tolist()))
+                coded.append((int(before[part]) + start, bits, offsets.tolist(), f"{part:08d}"))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([x[0] for x in coded], pa.int64()), batch.column(2), batch.column(3),
                     pa.array([x[1] for x in coded], pa.binary()), pa.array([x[2] for x in coded], pa.list_(pa.int64())),
+                    pa.array([x[3] for x in coded], pa.string()),
                 ],
-                names=["start", "doc_ids", "counts", "bits", "offsets"],
+                names=["start", "doc_ids", "counts", "bits", "offsets", "part"],
             )
 
-    ids_type = tokens.schema["doc_ids"].dataType.simpleString()
     (
         tokens.where("ids is not null")
-        .mapInArrow(encode, f"start long, doc_ids {ids_type}, counts array<long>, bits binary, offsets array<long>")
-        .write.option("compression", "none").parquet(f"{path}/blocks")
+        .mapInArrow(encode, f"start long, doc_ids {ids_type}, counts array<long>, bits binary, offsets array<long>, part string")
+        .sortWithinPartitions("part", "start").write.partitionBy("part").option("compression", "none").parquet(f"{path}/blocks")
     )
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Decode token files: per document ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids``."""
-    lengths = np.array(spark.read.parquet(f"{path}/code").first().lengths, np.int64)
-    blocks = spark.read.parquet(f"{path}/blocks")
+    code = spark.read.parquet(f"{path}/code")
+    lengths = np.array(code.first().lengths, np.int64)
+    schema = f"start long, doc_ids {code.schema['doc_ids'].dataType.simpleString()}, counts array<long>, bits binary, offsets array<long>"
+    blocks = spark.read.schema(schema).parquet(f"{path}/blocks").drop("part")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = decoding_table(lengths)

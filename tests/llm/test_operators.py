@@ -147,6 +147,20 @@ def cleaned(spark, added):
     return [r.text == own[r.doc_id] for r in templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
 
 
+def test_lines_recur_whatever_their_share_and_near_copies_keep_theirs(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(3, 8))) for _ in range(2000)]
+    prose = lambda n: " ".join(draw.choice(words) for _ in range(n))
+    notice = "this page is part of the public archive of the town and may be copied freely by anyone"
+    pages = [f"{prose(12)}\n{notice}" for _ in range(60)]
+    names = [f"{prose(40)}\nplease write to our editor {prose(1)} or the desk of {prose(1)} at the office in {prose(1)} today" for _ in range(60)]
+    lines = [prose(20).split() for _ in range(8)]
+    copies = ["\n".join(" ".join(w if draw.random() > 0.05 else prose(1) for w in line) for line in lines) for _ in range(200)]
+    texts = pages + names + copies
+    out = templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: t.split("\n")[0] if i < 120 else t for i, t in enumerate(texts)}
+
+
 def test_long_lines_recur_in_fewer_texts(spark):
     passage = " ".join(PROSE.split()[:55])
     assert cleaned(spark, [passage] * 2 + ["see also"] * 19) == [True] * 2 + [False] * 19
@@ -174,6 +188,14 @@ def test_token_files_and_packing(docs, ids, scratch):
     assert seen == {i: want.tobytes() for i, want in ids.items()} and len({r.sequence_id for r in pieces}) == len(pieces)
 
 
+def test_token_files_lie_in_ascending_order(spark, scratch):
+    rows = [(i * 7919 % 1009, f"text {i} " * (i % 50)) for i in range(1009)]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), default_tokenizer(), f"{scratch}/t")
+    parts = sorted(name for name in os.listdir(f"{scratch}/t/blocks") if name.startswith("part="))
+    blocks = [r for part in parts for r in spark.read.parquet(f"{scratch}/t/blocks/{part}").collect()]
+    assert len(parts) > 1 and [i for r in blocks for i in r.doc_ids] == list(range(1009))
+
+
 def test_code_lengths():
     assert token_files.code_lengths(np.array([1, 1, 2, 4, 0])).tolist() == [3, 3, 2, 1, 0]
     skewed = token_files.code_lengths(2 ** np.arange(40), longest=8)
