@@ -190,7 +190,11 @@ def test_token_files_and_packing(docs, ids, scratch):
 
 def test_token_files_lie_in_ascending_order(spark, scratch):
     rows = [(i * 7919 % 1009, f"text {i} " * (i % 50)) for i in range(1009)]
-    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), default_tokenizer(), f"{scratch}/t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be one task's
+    try:
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), default_tokenizer(), f"{scratch}/t")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     parts = sorted(name for name in os.listdir(f"{scratch}/t/blocks") if name.startswith("part="))
     blocks = [r for part in parts for r in spark.read.parquet(f"{scratch}/t/blocks/{part}").collect()]
     assert len(parts) > 1 and [i for r in blocks for i in r.doc_ids] == list(range(1009))
