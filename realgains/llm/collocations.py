@@ -26,7 +26,7 @@ from realgains.llm.membership import bit_map, passes
 from realgains.llm.tables import documents, save, slices
 
 #: Text of one shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 10 << 20
 #: Letters A-Z are lower-cased, tabs count as spaces, and each sign that ends a piece becomes a full stop.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 NO_LANGUAGE = "und"
