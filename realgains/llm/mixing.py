@@ -75,7 +75,8 @@ def mix_sources(
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; every column is kept. A
     null source is a source of its own; null texts count as empty. Rows that
-    repeat a doc_id get the same count. Adds ``copy``, from 1 to the
+    repeat a doc_id get the same count, and so do documents without a doc_id
+    that have the same text. Adds ``copy``, from 1 to the
     document's count (an input column of that name is replaced).
     """
     docs = docs.drop("copy")
@@ -83,9 +84,10 @@ def mix_sources(
     few = rates.count() <= MOST_BROADCAST_SOURCES
     rates = rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
     joined = docs.join(F.broadcast(rates) if few else rates, docs.source.eqNullSafe(F.col("__source")))
-    count = poisson_count(F.col("__rate"), F.col("doc_id"), seed)
+    number = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    count = poisson_count(F.col("__rate"), number, seed)
     copies = joined.withColumn("__count", count).where("__count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "__count")))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    place = F.xxhash64(number, "copy", F.lit(seed + 1))
     mixed = copies.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place")
     return mixed.select(*docs.columns, "copy")
 

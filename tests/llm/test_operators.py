@@ -132,6 +132,44 @@ def test_pseudonyms_of_month_first_dates_and_capital_secrets(spark):
     assert not {*secrets} & {*new}
 
 
+def test_pseudonyms_of_more_formats(spark):
+    # All values are made up for the test; the accounts are published examples.
+    groups = {
+        r"\w{4}@example\.com": ["иван@example.com", "jörg@example.com", "ανδρ@example.com"],
+        r"[0-9a-f]{12}@example\.com": ["田中@example.com"],
+        r"\d{1,2}[./]\d{1,2}[./]\d{4}": ["1.2.1990", "3/25/1990", "25/3/1990"],
+        r"[2-9]\d\d[2-9]\d{6}": ["2125550123"],
+        r"\+44 2\d \d{4} \d{4}": ["+44 20 7946 0958"],
+        r"03\d[ /]\d{7}": ["030 1234567", "030/1234567"],
+        r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d": ["DE89 3704 0044 0532 0130 00"],
+        r"GB\d\d[A-Z]{4}\d{14}": ["GB82WEST12345698765432"],
+        r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:\d": ["2001:db8::ff00:1".replace("db8", "dbb")],
+        r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}": ["123-45-6789", "899-99-9999"],
+        r"ghp_[0-9A-Za-z]{36}": ["ghp_" + "aB3dE6gH9" * 4],
+        r"AKIA[0-9A-Z]{16}": ["AKIA" + "Q7RT" * 4],
+    }
+    stay = ["000-12-3456", "666-12-3456", "DE89 3704 0044 0532 0130 01", "12:30:45", "std::vector", "1700000000", "31.2.1990", "12 345 678"]
+    values = [(form, v) for form, vs in groups.items() for v in vs]
+    rows = spark.createDataFrame([(f"a {v} b, {v}.",) for v in [*(v for _, v in values), *stay]], "text string")
+    out = pseudonyms.pseudonymize(rows, "k").collect()
+    for r, (form, v) in zip(out, values, strict=False):
+        first, second = re.fullmatch(r"a (.*) b, (.*)\.", r.text).groups()
+        assert first == second != v and r.n_replaced == 2 and re.fullmatch(form, first), (v, r.text)
+        if form[:2] in ("DE", "GB"):
+            plain = first.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert [r.text for r in out[len(values) :]] == [f"a {v} b, {v}." for v in stay]
+
+
+def test_pseudonyms_differ_and_need_a_key(spark):
+    # Numbers are made up for the test.
+    rows = spark.range(3000).selectExpr("format_string('%03d-%02d-%04d', 1 + id % 600, 1 + id % 99, 1 + id) text")
+    new = {r.text for r in pseudonyms.pseudonymize(rows, "k").collect()}
+    assert len(new) == 3000 and not new & {r.text for r in pseudonyms.pseudonymize(rows, "other").collect()[:20]}
+    with pytest.raises(ValueError, match="key"):
+        pseudonyms.pseudonymize(rows, "")
+
+
 def test_recurring_lines(spark):
     rows = [(i, f"{PROSE[i * 40 : i * 40 + 300]}\nPage {i} of the report\nall {chr(97 + i) * 3} words here differ") for i in range(12)]
     out = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_documents=10).collect()
@@ -276,6 +314,14 @@ def test_mixing_reaches_weights(spark):
     assert sorted(out.collect()) == sorted(mixing.mix_sources(docs.repartition(5), {"a": 3.0, "b": 1.0}).collect())
 
 
+def test_documents_without_a_number_are_drawn_one_by_one(spark):
+    docs = spark.range(2000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text", "'a' source")
+    out = mixing.mix_sources(docs.unionAll(docs.where("text = 'text 7'")), {"a": 1.0})
+    counts = Counter(r.text for r in out.collect())
+    assert sum(counts.values()) == pytest.approx(2001, rel=0.1) and len(counts) == pytest.approx(2000 * (1 - math.exp(-1)), rel=0.1)
+    assert counts["text 7"] % 2 == 0
+
+
 def test_quality_counts(docs):
     for r in quality.judge_documents(docs, docs.select("doc_id")).collect():
         w = re.findall("[^\x20\x09-\x0d]+", TEXTS[r.doc_id] or "")
