@@ -3,10 +3,11 @@
 The model is a weighted backoff automaton. Its states are words and a root;
 an arc from a state to the next word carries the smoothed log-probability of
 the pair, and where a state has no such arc, its failure arc adds a backoff
-weight and goes on from the root, whose arcs carry single words. A pair's
-probability is W * c(ab) / c(a) + (1 - W) * p(b), so a failure arc weighs
-1 - W (1 from a word that training never saw), and each state's probabilities
-sum to 1.
+weight and goes on from the root, whose arcs carry single words. A state
+trusts its own arcs the more, the more often training saw it: the failure arc
+of word a weighs F(a) = 1 - W * c(a) / (c(a) + DOUBT), which is 1 for a word
+that training never saw. An arc's probability is (1 - F(a)) * c(ab) / c(a) +
+F(a) * p(b), so each state's probabilities sum to 1.
 
 No machine holds the whole automaton: a block of documents gets the counts of
 its own words and pairs, and builds the part of the automaton that it walks.
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from realgains.llm.exchange import SHARD_KEYS, exchange, packets, received
 from realgains.llm.tables import documents, save, slices
 
-#: Weight W of pair frequencies in a pair's probability.
-PAIR_WEIGHT = 0.2
+#: Weight W of pair frequencies in the states that training saw most.
+PAIR_WEIGHT = 0.5
+#: A word seen this often gives its pairs half of that weight.
+DOUBT = 5
 #: The end of a text as a word; it is also the state in which a text starts.
 END = b"\n"
 
@@ -114,9 +117,10 @@ def score_texts(docs: DataFrame, held_out: Column, pair_weight: float = PAIR_WEI
         of_word, of_pair = count[: len(row.hashes) // 8], count[len(row.hashes) // 8 :]
         root = (of_word + 0.1) / (n + 0.1 * (v + 1))
         # A step takes the pair's arc if the state has it, else the failure arc and the root's arc.
-        arc = np.log10(pair_weight * of_pair[pair] / np.maximum(of_word[before], 1) + (1 - pair_weight) * root[word])
-        failure = np.where(of_word > 0, np.log10(1 - pair_weight), 0.0)
-        step = np.where(of_pair[pair] > 0, arc, failure[before] + np.log10(root)[word])
+        own = pair_weight / (of_word + DOUBT)
+        failure = 1 - own * of_word
+        arc = np.log10(own[before] * of_pair[pair] + failure[before] * root[word])
+        step = np.where(of_pair[pair] > 0, arc, np.log10(failure)[before] + np.log10(root)[word])
         starts = np.cumsum(row.sizes) - row.sizes
         add = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame({

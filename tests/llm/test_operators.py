@@ -99,7 +99,8 @@ def test_language_model(docs):
     for r in language_model.score_texts(docs, F.col("doc_id") == 3, pair_weight=0.2).collect():
         w = words[r.doc_id]
         root = [(one[x] + 0.1) / (n + 0.1 * (v + 1)) for x in w]
-        pairs = [0.2 * two[a, b] / one[a] + 0.8 * p if one[a] else p for a, b, p in zip([b"\n", *w], w, root, strict=False)]
+        own = {a: 0.2 * one[a] / (one[a] + language_model.DOUBT) for a in [b"\n", *w]}
+        pairs = [own[a] * two[a, b] / one[a] + (1 - own[a]) * p if one[a] else p for a, b, p in zip([b"\n", *w], w, root, strict=False)]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(one[x] > 0 for x in w), n)
         assert r.base_score == pytest.approx(sum(map(math.log10, root))) and r.score == pytest.approx(sum(map(math.log10, pairs)))
 
