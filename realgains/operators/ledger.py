@@ -186,11 +186,11 @@ def latest_trade_versions(ledger: DataFrame) -> DataFrame:
 
     Rows equal in trade_id and received_at are identical copies, so keeping
     the maximum of the whole row struct ordered by received_at first picks
-    the latest delivery and collapses exact repeats. ``max_by`` is an
-    ordinary aggregate, so hot trade ids combine on the map side.
+    the latest delivery and collapses exact repeats. Few trades repeat, so
+    rows go to their trade's partition first and are sorted only there.
     """
     cols = [c for c in ledger.columns if c != "trade_id"]
-    latest = ledger.groupBy("trade_id").agg(
+    latest = ledger.repartition("trade_id").groupBy("trade_id").agg(
         F.max(F.struct(F.col("received_at").alias("_r"), *[F.col(c) for c in cols])).alias("_v")
     )
     return latest.select("trade_id", *[F.col(f"_v.{c}").alias(c) for c in cols])

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from realgains.operators.ledger import latest_trade_versions, sell_buckets
 from realgains.operators.reports import daily_sell_value
+from realgains.plans.lots import gains_by_lot, tax_on_lots
 from realgains.plans.segregate import segregate_gains
-from realgains.sources.tables import TRADEBOOK_COLUMNS, ddl
+from realgains.sources.tables import OPENING_LOT_COLUMNS, TRADEBOOK_COLUMNS, ddl
 from realgains.streaming import ledger as ls
-from realgains.streaming import segregation
+from realgains.streaming import gains, segregation
 from realgains.streaming.tables import read_keyed
 from tests.test_rules import statements_df
 
@@ -99,14 +100,29 @@ def test_watermarked_daily_totals(spark, ledger, scratch):
     run_two_legs(ledger, f"{scratch}/in", lambda: ls.start_daily_sell_value_watermarked(
         ls.ledger_stream(spark, f"{scratch}/in/part-*"), out, f"{scratch}/ckpt", lateness_days=7))
     rows = spark.read.parquet(out).collect()
-    exact = {r.trade_date: r for r in daily_sell_value(ledger).collect()}
-    # Days are emitted once final; each is a real trading day with at most its exact sell count,
-    # fewer when rows arrived after the lateness bound.
-    assert rows
-    for r in rows:
-        assert r.trade_date in exact
-        assert r.sells <= exact[r.trade_date].sells
-        assert r.date_group == exact[r.trade_date].date_group
+    # Every day is final but the last, and no row came later than its day's bound.
+    assert sorted(rows) == sorted(daily_sell_value(ledger).where("trade_date < '2024-10-01'").collect())
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_taxes_to_date(spark, ledger, scratch, backwards):
+    """Trade 4 moves to account 2 and trade 7 leaves it; corrections may arrive before what they correct."""
+    moved = ledger.where("trade_id = 4").withColumns({"account_id": F.lit(2).cast("bigint"), "received_at": F.lit(dt.datetime(2024, 12, 1))})
+    left = ledger.where("trade_id = 7 and price = 290").withColumns({"account_id": F.lit(2).cast("bigint"), "received_at": F.lit(dt.datetime(2024, 8, 2))})
+    ledger = ledger.unionByName(moved).unionByName(left)
+    lots = spark.createDataFrame(
+        [(i, a, s, None, D(2023, 1 + i, 1), Decimal(9), Decimal(50)) for i, (a, s) in enumerate([(1, "AAA"), (1, "EEE"), (2, "EEE"), (1, "DDD-BE")])],
+        ddl(OPENING_LOT_COLUMNS),
+    )
+    store = f"{scratch}/store"
+    legs = [ledger.where("received_at < '2024-09-01'"), ledger.where("received_at >= '2024-09-01'")]
+    seen = None
+    for i, leg in enumerate(reversed(legs) if backwards else legs):
+        leg.coalesce(1).write.parquet(f"{scratch}/in/part-{i}")
+        gains.start_tax_to_date(spark, ls.ledger_stream(spark, f"{scratch}/in/part-*"), lots, store, f"{scratch}/ckpt").awaitTermination()
+        seen = leg if seen is None else seen.unionByName(leg)
+        same(gains.current_taxes(spark, store), tax_on_lots(gains_by_lot(seen, lots)))
+    assert {r.account_id for r in gains.current_taxes(spark, store).collect()} == {1, 2}
 
 
 def test_upload_stream_matches_batch_load(spark, scratch):
