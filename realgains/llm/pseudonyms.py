@@ -29,10 +29,10 @@ FORMATS = {
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4})(?: (?=[A-Z]*\d)[0-9A-Z]{4}){1,6}(?: \d{1,3})?)(?![0-9A-Za-z])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+.,-])[2-9]\d{2}[2-9]\d{6}(?![\d-]|[.,]\d)",
-    "phone_abroad": r"(?<![\d+.,-])(?=(?:\D{0,3}\d){9,15}(?!\d))(?:\+\d{1,3}[ ./-]?(?:\(0\) ?)?[1-9]\d{1,4}|\(?0[1-9]\d{1,4}\)?)(?:[ /-]{1,3}\d{2,8}){1,4}(?![\d-]|[.,]\d)",
+    "phone_abroad": r"(?<![\d+.,-])(?=[+(0])(?=(?:\D{0,3}\d){9,15}(?!\d))(?:\+\d{1,3}[ ./-]?(?:\(0\) ?)?[1-9]\d{1,4}|\(?0[1-9]\d{1,4}\)?)(?:[ /-]{1,3}\d{2,8}){1,4}(?![\d-]|[.,]\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "access_key": r"(?<![0-9A-Za-z_-])(?:(?:[a-z]{2,10}[_-]){0,3}(?=[A-Za-z]*\d)(?=[0-9a-z]*[A-Z])(?=[0-9A-Z]*[a-z])[0-9A-Za-z]{24,128}|A[KS]IA[0-9A-Z]{16})(?![0-9A-Za-z])",
+    "access_key": r"(?<![0-9A-Za-z_-])(?=[0-9A-Za-z_-]{20})(?:(?:[a-z]{2,10}[_-]){0,3}(?=[A-Za-z]*\d)(?=[0-9a-z]*[A-Z])(?=[0-9A-Z]*[a-z])[0-9A-Za-z]{24,128}|A[KS]IA[0-9A-Z]{16})(?![0-9A-Za-z])",
 }
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "d/M/yyyy", "d.M.yyyy")
