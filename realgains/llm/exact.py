@@ -134,7 +134,8 @@ def mark_copies(docs: DataFrame, is_history: Column, keys_per_bucket: int = 2048
     """
     old = F.coalesce(is_history, F.lit(False)).alias("old")
     rows = save(docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest"), old), "digests")
-    buckets = max(1, rows.where("old").count() // keys_per_bucket)
+    larger_side = max((row["count"] for row in rows.groupBy("old").count().collect()), default=0)
+    buckets = max(1, larger_side // keys_per_bucket)
     index = build_index(digest_groups(rows.where("old")), buckets)
     groups = look_up(index, digest_groups(rows.where("not old")), buckets)
     keep_id = F.nullif(F.col("keep_id"), F.lit(NO_ID))

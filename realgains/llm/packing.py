@@ -21,7 +21,26 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024) -> DataFrame:
+class _Buckets:
+    """Gathers rows by bucket and releases them ``size`` at a time, so that each batch is of one bucket."""
+
+    def __init__(self, size: int):
+        self.size, self.waiting = size, {}
+
+    def add(self, rows: pa.RecordBatch, bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for b in np.unique(bucket).tolist():
+            # Taking copies the rows, so the ones that wait do not hold on to the whole batch.
+            self.waiting.setdefault(b, []).append(rows.take(pa.array(np.flatnonzero(bucket == b))))
+            if (full := sum(part.num_rows for part in self.waiting[b]) // self.size * self.size):
+                gathered = pa.concat_batches(self.waiting[b])
+                yield gathered.slice(0, full)
+                self.waiting[b] = [gathered.take(pa.array(np.arange(full, gathered.num_rows)))]
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        yield from (pa.concat_batches(parts) for _, parts in sorted(self.waiting.items()))
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024, batch_size: int = 256) -> DataFrame:
     """Cut each document's tokens into sequences whose lengths are powers of two.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); other columns are
@@ -31,10 +50,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024) ->
     (always 0: a piece fills its sequence) and ``tokens`` (little-endian
     unsigned 32-bit ids).
 
-    Each task numbers the sequences of one length in a row, so a reader can
-    batch equal lengths: ``sequence_id >> 33`` is the same for a task's
-    sequences of one length, and modulo 64 it is the length's exponent. The
-    documents are not shuffled.
+    Each task gathers sequences of one length and puts them out ``batch_size``
+    at a time, so a reader gets batches of equal length as the rows come; only
+    a task's last batch of each length is smaller. ``sequence_id >> 33`` is the
+    same for a task's sequences of one length, modulo 64 it is the length's
+    exponent, and the lower bits number them. The documents are not shuffled.
     """
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -48,6 +68,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         filled = np.zeros(64, np.int64)
+        buckets = _Buckets(batch_size)
         for batch in slices(batches):
             ids, counts = encoder(tokenizer_path).encode(batch.column(1).to_pylist())
             cut = [piece_lengths(n, longest) for n in counts.tolist()]
@@ -64,7 +85,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024) ->
             filled += np.bincount(bucket, minlength=64)
             offsets = pa.py_buffer(np.append(0, end * 4).astype(np.int32).tobytes())
             tokens = pa.Array.from_buffers(pa.binary(), len(length), [None, offsets, pa.py_buffer(ids.astype("<u4").tobytes())])
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(of)),
                     pa.array(end - length - np.repeat(np.cumsum(counts) - counts, pieces)),
@@ -76,6 +97,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 1024) ->
                 ],
                 names=schema.names,
             )
+            yield from buckets.add(rows, bucket)
+        yield from buckets.rest()
 
     return docs.select("doc_id", "text").mapInArrow(pack, schema)
 

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -227,6 +228,20 @@ def test_token_files_and_packing(docs, ids, scratch):
     assert seen == {i: want.tobytes() for i, want in ids.items()} and len({r.sequence_id for r in pieces}) == len(pieces)
 
 
+def test_packed_sequences_come_in_batches_of_one_length(spark):
+    docs = spark.createDataFrame([(i, "word " * RANDOM.randrange(3000)) for i in range(400)], "doc_id long, text string").coalesce(1)
+    lengths = [r.length for r in packing.pack_documents(docs, default_tokenizer(), batch_size=16).select("length").collect()]
+    runs = [len(list(run)) for _, run in groupby(lengths)]
+    assert len(set(lengths)) == 11 and all(n % 16 == 0 for n in runs[:-11])
+    assert len(runs) <= len(lengths) // 16 + 11
+
+
+def test_mark_copies_spreads_arrivals_without_a_history(spark):
+    docs = spark.range(500).selectExpr("id doc_id", "concat('text ', id % 300) text")
+    rows = exact.mark_copies(docs, F.lit(False), keys_per_bucket=10).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in rows} == {(i, i % 300 + 300 * (i % 300 < 200), 1 + (i % 300 < 200)) for i in range(500)}
+
+
 def test_token_files_lie_in_ascending_order(spark, scratch):
     rows = [(i * 7919 % 1009, f"text {i} " * (i % 50)) for i in range(1009)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be one task's
