@@ -8,8 +8,9 @@ the intervals of length k are the shard's phrases of k words with their counts.
 Counts are added up over shards, and every phrase is then both a left and a
 right extension of the two phrases that are one word shorter.
 
-A first pass counts hashes of words and word pairs. Phrases only extend over
-pairs that are frequent in the whole corpus, so rare ones are never listed.
+A first pass counts hashes of words and of two and three words in a row.
+Phrases only extend over those that are frequent in the whole corpus, so few
+rare ones are ever listed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefg
 NO_LANGUAGE = "und"
 #: Parts of a language that are ranked on their own first.
 RANKED_PARTS = 64
+#: Rows that tasks hand to Spark at a time.
+BATCH_ROWS = 1 << 16
 
 
 class _Numbers(dict):
@@ -72,28 +75,33 @@ def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def count_hashes(docs: DataFrame) -> DataFrame:
-    """How often each word and each pair of neighbours occurs, by hash: ``hash``, ``n``."""
+    """How often each word and each two and three words in a row occur, by hash: ``hash``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most_bytes=SHARD_BYTES):
             ids, _, hashes = read_shard(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            pair = ids[:-1] * len(hashes) + ids[1:]
-            pair, n = np.unique(pair[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
-            keys = np.concatenate([hashes[1:], pair_hashes(hashes[pair // len(hashes)], hashes[pair % len(hashes)])])
-            counts = np.concatenate([np.bincount(ids, minlength=len(hashes))[1:], n])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+            in_piece = ids[:-1] > 0
+            in_piece &= ids[1:] > 0
+            two = pair_hashes(hashes[ids[:-1]], hashes[ids[1:]])
+            three = pair_hashes(two[:-1], two[1:])[in_piece[:-1] & in_piece[1:]]
+            words = hashes[1:], np.bincount(ids, minlength=len(hashes))[1:]
+            for keys, n in (words, *(np.unique(x, return_counts=True) for x in (two[in_piece], three))):
+                for a in range(0, len(keys), BATCH_ROWS):
+                    part = slice(a, a + BATCH_ROWS)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=["hash", "n"])
 
     return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def shard_phrases(ids: np.ndarray, wanted: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shard_phrases(ids: np.ndarray, wanted: np.ndarray, linked: np.ndarray, chained: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where each phrase of 1, 2, ... ``longest`` words first stands, and how often it occurs.
 
-    ``wanted`` tells the places where a phrase may start, ``linked`` those whose word may go on with the next.
+    ``wanted`` tells the places where a phrase may start, ``linked`` those whose word may go on with the next,
+    and ``chained`` those whose word may go on with the next two.
     """
     at = np.flatnonzero(wanted)
     interval = np.zeros(len(at), np.int64)
-    for _ in range(longest):
+    for size in range(1, longest + 1):
         order = np.argsort(ids[at], kind="stable")
         at, interval = at[order], interval[order]
         new = np.ones(len(at), bool)
@@ -101,7 +109,7 @@ def shard_phrases(ids: np.ndarray, wanted: np.ndarray, linked: np.ndarray, longe
         first = np.flatnonzero(new)
         yield at[first], np.diff(np.append(first, len(at)))
         interval = np.cumsum(new)
-        before = linked[at - 1]  # the text starts with a 0, which links to nothing
+        before = (linked if size == 1 else chained)[at - 1]  # the text starts with a 0, which links to nothing
         at, interval = at[before] - 1, interval[before]
 
 
@@ -110,7 +118,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     The empty phrase, of 0 words, counts all words of the language.
     """
-    frequent = bit_map(save(count_hashes(docs).where(F.col("n") >= least).select("hash"), "frequent-pairs"), "hash")
+    frequent = bit_map(save(count_hashes(docs).where(F.col("n") >= least).select("hash"), "frequent-words"), "hash")
 
     def enumerate_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
@@ -129,13 +137,17 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
             linked = np.append(wanted[:-1] & wanted[1:], False)
             some = np.flatnonzero(linked)
             linked[some] = passes(frequent.value, pair_hashes(hashes[ids[some]], hashes[ids[some + 1]]))
-            for k, (at, n) in enumerate(shard_phrases(ids, wanted, linked, longest)):
-                for a in range(0, len(at), 1 << 16):
-                    start = at[a : a + (1 << 16)]
+            chained = np.append(linked[:-1] & linked[1:], False)
+            some = np.flatnonzero(chained)
+            two = (pair_hashes(hashes[ids[some + i]], hashes[ids[some + i + 1]]) for i in (0, 1))
+            chained[some] = passes(frequent.value, pair_hashes(*two))
+            for k, (at, n) in enumerate(shard_phrases(ids, wanted, linked, chained, longest)):
+                for a in range(0, len(at), BATCH_ROWS):
+                    start = at[a : a + BATCH_ROWS]
                     parts = [texts.take(pa.array(ids[start + i])) for i in range(k + 1)]
                     phrase = pc.binary_join_element_wise(*parts, " ") if k else parts[0]
                     yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(ids[start])), phrase, pa.array(np.full(len(start), k + 1, np.int32)), pa.array(n[a : a + (1 << 16)])], names=names
+                        [langs.take(pa.array(ids[start])), phrase, pa.array(np.full(len(start), k + 1, np.int32)), pa.array(n[a : a + BATCH_ROWS])], names=names
                     )
 
     counted = docs.mapInArrow(enumerate_, "lang string, phrase string, words int, n long")
