@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from realgains.config import INCLUSIVE_RULE, STRICT_RULE
 from realgains.functions.columns import utc_day
 from realgains.operators import approx, compare, ledger as led, matching, quality, reports, securities, tax
-from realgains.plans import assignment, client_files, history, incremental, ingest, job, lots, restated, segregate as seg, subsets
+from realgains.plans import assignment, client_files, history, incremental, ingest, job, lots, restated, segregate as seg, stored_runs, subsets
 from realgains.sources import uploads as up
 from realgains.sources.sinks import new_work_dir, save, write_table
 from realgains.streaming import tables as keyed
@@ -472,6 +472,16 @@ def restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated.restated_lines(first, ledger, stmts)
 
 
+def stored_run_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What differs between the stored year-end run and today's, reading only buckets of accounts that differ."""
+    ledger, stmts = tradebook(spark, data_dir), statements(spark, data_dir)
+    store = new_work_dir(spark, "runs")
+    known_then = ledger.where(F.col("received_at") < F.lit(restated.YEAR_END_RUN))
+    for name, trades in (("year_end", known_then), ("today", ledger)):
+        stored_runs.store_run(seg.segregate_gains(led.latest_trade_versions(trades), stmts), f"{store}/{name}")
+    return stored_runs.stored_run_difference(spark, f"{store}/year_end", f"{store}/today")
+
+
 # --- purchase lots ------------------------------------------------------------------------
 
 
@@ -485,6 +495,11 @@ def closing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.closing_lots(tradebook(spark, data_dir), opening_lots(spark, data_dir))
 
 
+def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken periods in which each account held a symbol."""
+    return lots.holding_spells(tradebook(spark, data_dir), opening_lots(spark, data_dir))
+
+
 def holding_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines whose holding term agrees or differs with the purchase lots."""
     return lots.holding_term_check(statements(spark, data_dir), gains_by_lot(spark, data_dir))

@@ -10,6 +10,7 @@ their zone.
 from __future__ import annotations
 
 import csv
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ EXPORT_CSV = {
 }
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def files_by_header(spark: SparkSession, path: str, separator: str = ",") -> dict[tuple[str, ...], list[str]]:
     """The files under ``path``, grouped by their header's column names. Reads one line of each."""
     fs, folder = fs_path(spark, path)
     reader = spark.sparkContext._jvm.java.io
@@ -41,11 +42,26 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
         lines = reader.BufferedReader(reader.InputStreamReader(fs.open(file), "UTF-8"))
         header = lines.readLine()
         lines.close()
-        names = tuple(name.strip().lower() for name in next(csv.reader([header.removeprefix("\ufeff")])))
+        names = tuple(name.strip().lower() for name in next(csv.reader([header.removeprefix("\ufeff")], delimiter=separator)))
         found.setdefault(names, []).append(file.toString())
     return found
 
 
+def read_strings(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Every record of the files under ``path`` with all its fields as text, no types applied.
+
+    Columns have the trimmed, lower-cased header names. A column that a file
+    or a short line lacks is null there; fields beyond the header are ignored.
+    """
+    tables = [
+        spark.read.options(**EXPORT_CSV, sep=separator).schema(", ".join(f"`{name}` string" for name in names)).csv(files)
+        for names, files in files_by_header(spark, path, separator).items()
+    ]
+    if not tables:
+        raise ValueError(f"no files under {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
     """Every record as trade columns and ``record``: the line's fields as text where one can't be read, else null."""
     columns = dict(TRADEBOOK_COLUMNS)
