@@ -27,7 +27,7 @@ from realgains.llm.membership import bit_map, passes
 from realgains.llm.tables import documents, save, slices
 
 #: Text of one shard.
-SHARD_BYTES = 10 << 20
+SHARD_BYTES = 4 << 20
 #: Letters A-Z are lower-cased, tabs count as spaces, and each sign that ends a piece becomes a full stop.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 NO_LANGUAGE = "und"
@@ -56,14 +56,14 @@ def read_shard(langs: list[str | None], texts: list[str | None]) -> tuple[np.nda
 
     words: list[tuple[str, bytes]] = [("", b"")]
     numbers: dict[str, _Numbers] = {}
-    found = [np.zeros(1, np.int64)]
+    found = [np.zeros(1, np.int32)]
     for lang, text in zip(langs, texts, strict=True):
         lang = NO_LANGUAGE if lang is None else lang
         if lang not in numbers:
             numbers[lang] = _Numbers(lang, words)
         tokens = (text or "").encode().translate(PIECES).replace(b".", b" . ").split()
         tokens.append(b".")
-        found.append(np.fromiter(map(numbers[lang].__getitem__, tokens), np.int64, len(tokens)))
+        found.append(np.fromiter(map(numbers[lang].__getitem__, tokens), np.int32, len(tokens)))
     seeds = {lang: xxh64_intdigest(lang) for lang in ("", *numbers)}
     hashes = np.fromiter((xxh64_intdigest(word, seeds[lang]) for lang, word in words), np.uint64, len(words))
     return np.concatenate(found), words, hashes
