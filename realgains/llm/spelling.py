@@ -117,6 +117,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs of distinct words (``word``, ``n``) that differ by one letter inserted, deleted or replaced.
 
     Returns ``word``, ``near`` and the near word's count ``near_n``; each pair appears from both sides.
+    The neighbourhoods have many times the rows of the stored words they are made from, by whose size
+    Spark would judge them; so they are merged with the words, never gathered and broadcast.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 )
 
     around = reduced.select("near").mapInArrow(look_around, "word string, code long")
-    return around.join(reduced, "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return around.join(reduced.hint("merge"), "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def roots(forms: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def roots(forms: DataFrame) -> DataFrame:
     path = save(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:  # each round doubles the steps taken
         further = path.select(F.col("word").alias("root"), F.col("root").alias("__further"))
-        joined = save(path.join(further, "root", "left"), "spelling-steps")
+        joined = save(path.join(further.hint("merge"), "root", "left"), "spelling-steps")
         if joined.where(F.col("__further").isNotNull()).isEmpty():
             return path
         path = joined.select("word", F.coalesce("__further", "root").alias("root"))
@@ -171,9 +173,9 @@ def group_spellings(words: DataFrame, times: int = 2) -> DataFrame:
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
     more = -F.col("best.less") >= times * F.col("n")
-    found = save(words.join(best, "word", "left").select(
+    found = save(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(more, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(more, -F.col("best.less")).alias("form_n"),
     ), "word-forms")
     last = roots(found.where("form is not null"))
-    return found.join(last, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(last.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 from realgains.llm.collocations import collocations
-from realgains.llm.spelling import count_words, group_spellings
+from realgains.llm.spelling import count_words, group_spellings, near_words
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string, word string, hash string"
 
@@ -80,3 +80,10 @@ def test_spelling_groups(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert collocations(none).isEmpty() and group_spellings(count_words(none)).isEmpty()
+
+
+def test_neighbourhoods_are_not_broadcast(spark):
+    words = spark.createDataFrame([(w, 1) for w in ("river", "rivver", "hallo", "hello")], "word string, n long")
+    pairs = near_words(words)
+    assert {(r.word, r.near) for r in pairs.collect()} == {("river", "rivver"), ("rivver", "river"), ("hallo", "hello"), ("hello", "hallo")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
