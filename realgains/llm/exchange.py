@@ -14,8 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Keys that a shard expects; its task holds them in memory.
-SHARD_KEYS = 4_000_000
+#: Keys that a shard expects. Its task holds them in memory with some ten arrays as long, and all cores work on shards at once.
+SHARD_KEYS = 1_000_000
 
 
 def packets(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> tuple[pa.RecordBatch, np.ndarray]:

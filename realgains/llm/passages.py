@@ -28,6 +28,8 @@ from realgains.llm.tables import documents, save, slices
 LENGTH, ANCHOR = 200, 64
 #: Anchors with more different surroundings than this have their windows counted one by one.
 CROWD = 50_000
+#: Anchors whose surroundings a task sorts at once, if all have more than one.
+LOT_ANCHORS = 20_000
 #: What is known of an anchor: all its windows are repeated; it is to be sorted; it is crowded.
 REPEATED, SORTED, CROWDED = 1, 2, 4
 #: Odd multipliers for joining hashes.
@@ -93,13 +95,6 @@ def judge_anchors(keys: np.ndarray, around: np.ndarray, block: np.ndarray, crowd
     return out
 
 
-def runs_of(places: np.ndarray) -> list[int]:
-    """First and last place of each run of neighbours, in a row."""
-    places = np.unique(places)
-    first = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-    return np.stack([places[first], places[np.append(first[1:], len(places)) - 1]], axis=1).ravel().tolist() if len(places) else []
-
-
 def _sorted_classes(strings: list[bytes], groups: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Place of each string in its group's order, over all groups, and what it shares with the one before."""
     place, shared = np.zeros(len(strings), np.int64), np.empty(len(strings), np.int64)
@@ -120,15 +115,19 @@ def match_anchors(pdf: pd.DataFrame) -> pd.DataFrame:
     back = pdf.offset.to_numpy()
     right, right_shared = _sorted_classes([c[o:] for c, o in zip(pdf.around, back, strict=True)], groups)
     left, left_shared = _sorted_classes([c[:o][::-1] for c, o in zip(pdf.around, back, strict=True)], groups)
-    found = []
+    again = np.zeros((len(pdf), LENGTH - ANCHOR + 3), bool)  # by anchor and place in the window, with a margin on both sides
     for j in range(LENGTH - ANCHOR + 1):  # windows that start j bytes before their anchor
         some = np.flatnonzero((j <= back) & (j > back - pdf.windows.to_numpy()))
         same = np.cumsum(right_shared < LENGTH - j)[right[some]] * len(pdf) + np.cumsum(left_shared < j)[left[some]]
         _, at, count = np.unique(same, return_inverse=True, return_counts=True)
-        again = some[count[at] > 1]
-        found.append((pdf.block.to_numpy()[again], (pdf["first"] + back - j).to_numpy()[again]))
-    blocks, places = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-    return pd.DataFrame({"block": np.unique(blocks), "runs": [runs_of(places[blocks == b]) for b in np.unique(blocks)]})
+        again[some, j + 1] = count[at] > 1
+    anchor, least = np.nonzero(again[:, 1:-1] & ~again[:, :-2])
+    most = np.nonzero(again[:, 1:-1] & ~again[:, 2:])[1]
+    place, block = (pdf["first"].to_numpy() + back)[anchor], pdf.block.to_numpy()[anchor]
+    order = np.argsort(block, kind="stable")
+    blocks, start = np.unique(block[order], return_index=True)
+    runs = np.stack([place - most, place - least], axis=1)[order]
+    return pd.DataFrame({"block": blocks, "runs": [r.ravel() for r in np.split(runs, start[1:])][: len(blocks)]})
 
 
 def repeated_passages(docs: DataFrame, crowd: int = CROWD, with_text: bool = True) -> DataFrame:
@@ -156,7 +155,7 @@ def repeated_passages(docs: DataFrame, crowd: int = CROWD, with_text: bool = Tru
     n_anchors = 1 + n_bytes * 2 // (LENGTH - ANCHOR)
     shards = 1 + n_anchors // SHARD_KEYS
     judged = save(exchange(blocks, ["data", "sizes"], anchor_keys, shards, lambda k, a, b: judge_anchors(k, a, b, crowd)), "anchors")
-    lots = 1 + n_anchors // 100_000
+    lots = 1 + n_anchors // LOT_ANCHORS
 
     def send(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]

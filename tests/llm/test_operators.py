@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -17,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from realgains.llm import exact, language_model, mixing, packing, passages, pseudonyms, quality, simhash, templates, token_files
+from realgains.llm.exchange import SHARD_KEYS
 from realgains.llm.suffix_sort import deep_shallow_sort
 from realgains.llm.tokens import default_tokenizer
 
@@ -316,6 +318,17 @@ def test_passages(docs, crowd):
         assert r.n_spans == sum(k - 1 not in gone for k in gone) and r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_memory_of_a_shard_of_anchors():
+    draw = np.random.default_rng(1)
+    keys, around = (draw.integers(0, n, SHARD_KEYS, dtype=np.uint64) for n in (SHARD_KEYS, 4))
+    tracemalloc.start()
+    try:
+        passages.judge_anchors(keys, around, np.zeros(SHARD_KEYS, np.int64))
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_deep_shallow_sort():
     rng = random.Random(2)
     strings = [b"a" * rng.randrange(60) + bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(400)]
