@@ -20,7 +20,8 @@ VALIDITY = ["valid_from", "valid_to"]
 
 def with_validity(deliveries: DataFrame) -> DataFrame:
     """Deliveries, each once, with the validity of those that opened a version."""
-    once = deliveries.dropDuplicates(["trade_id", "received_at"])
+    # Ranges of trade numbers serve both steps here and the buckets they are stored in.
+    once = deliveries.repartitionByRange("trade_id").dropDuplicates(["trade_id", "received_at"])
     by_trade = Window.partitionBy("trade_id").orderBy("received_at")
     values = F.struct(*[c for c in deliveries.columns if c not in ("trade_id", "received_at", BUCKET, *VALIDITY)])
     opened = F.when(~values.eqNullSafe(F.lag(values).over(by_trade)), F.col("received_at"))
@@ -32,7 +33,8 @@ def with_validity(deliveries: DataFrame) -> DataFrame:
 def add_deliveries(spark: SparkSession, ledger: DataFrame, target: str) -> None:
     """Merge ledger rows, in whatever order they come, into the history stored at ``target``."""
     rows = ledger.withColumns({c: F.lit(None).cast("timestamp") for c in VALIDITY})
-    merge_into(spark, rows, target, ["trade_id"], combine=with_validity, bucket_column=F.floor(F.col("trade_id") / F.lit(TRADE_ID_RANGE)))
+    merge_into(spark, rows, target, ["trade_id"], combine=with_validity,
+               bucket_column=F.floor(F.col("trade_id") / F.lit(TRADE_ID_RANGE)), clustered=True)
 
 
 def trade_versions(spark: SparkSession, target: str) -> DataFrame:

@@ -52,3 +52,8 @@ def assert_same_rows(df, sql: str, data_dir: str) -> int:
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
     return sum(got.values())
+
+
+def planned(df) -> str:
+    """The plan that Spark starts ``df`` with."""
+    return df._jdf.queryExecution().executedPlan().toString()

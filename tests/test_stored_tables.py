@@ -7,11 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from realgains.plans.history import VALIDITY, with_validity
 from realgains.plans.job import RESULT_SCHEMA, read_result_csv
 from realgains.plans.subsets import match_by_sell_subsets
 from realgains.sources import buckets
 from realgains.sources.sinks import write_result_csv
 from realgains.streaming.tables import merge_into, read_keyed
+from tests.helpers import planned
 from tests.test_rules import ledger_df, statements_df
 
 
@@ -57,3 +59,8 @@ def test_repeated_and_corrected_trades_count_once(spark):
         *(c if c != "received_at" else "received_at + interval 1 day received_at" for c in first.columns))
     row = match_by_sell_subsets(first.unionAll(first).unionAll(fixed), statements_df(spark, lines=[("short_term", "XYZ", "130")])).first()
     assert (row.match, row.sells) == ("prefix", 2)
+
+
+def test_history_moves_deliveries_once(spark):
+    deliveries = spark.range(3).selectExpr("id trade_id", "timestamp'2024-01-01' received_at", "'A' symbol", *[f"null {c}" for c in VALIDITY])
+    assert planned(with_validity(deliveries)).count("Exchange") == 1
