@@ -183,7 +183,8 @@ def merge_trades(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
     """Upsert parsed upload trades into the ledger: latest delivery of each trade wins.
 
     Among candidates tied on trade_id and received_at that differ, the ledger
-    row comes first, then the smallest file_id and line_number.
+    row comes first, then the smallest file_id and line_number. Few trades
+    repeat, so rows go to their trade's partition first and are sorted only there.
     """
     cols = list(ledger.columns)
     base = ledger.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_file"),
@@ -191,7 +192,7 @@ def merge_trades(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
     extra = parsed.select(*cols, F.lit(1).alias("_src"), F.col("file_id").alias("_file"),
                           F.col("line_number").alias("_line"))
     rest = [c for c in cols if c != "trade_id"]
-    ranked = base.unionByName(extra).groupBy("trade_id").agg(
+    ranked = base.unionByName(extra).repartition("trade_id").groupBy("trade_id").agg(
         F.max(
             F.struct(
                 F.col("received_at").alias("_r"),

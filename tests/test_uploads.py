@@ -16,7 +16,7 @@ from realgains import queries as q
 from realgains.plans import ingest
 from realgains.sources import uploads as up
 from realgains.sources.tables import UPLOAD_COLUMNS, conform
-from tests.helpers import rows_of
+from tests.helpers import planned, rows_of
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
@@ -271,3 +271,10 @@ def test_copies_across_batches_and_replays(spark, scratch):
     # Replaying batch 1 rewrites its own partitions and loads nothing twice.
     ingest.ingest_batch(spark, second, target, 1)
     assert ingest.read_loaded(spark, target, "statements").count() == 2
+
+
+def test_merged_trades_are_sorted_only_after_they_moved(spark):
+    ledger = spark.range(3).selectExpr("id trade_id", "timestamp'2024-01-01' received_at", "'A' symbol")
+    parsed = ledger.selectExpr("*", "1L file_id", "1 line_number")
+    plan = planned(ingest.merge_trades(ledger, parsed))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
