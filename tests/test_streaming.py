@@ -20,6 +20,7 @@ from realgains.sources.tables import OPENING_LOT_COLUMNS, TRADEBOOK_COLUMNS, ddl
 from realgains.streaming import ledger as ls
 from realgains.streaming import gains, segregation
 from realgains.streaming.tables import read_keyed
+from tests.helpers import planned
 from tests.test_rules import statements_df
 
 D = dt.date
@@ -147,3 +148,16 @@ def test_upload_stream_matches_batch_load(spark, scratch):
     same(us.ingest_report(spark, target), batch)
     report = {r.file_id: r for r in us.ingest_report(spark, target).collect()}
     assert (report[12].duplicate_of, report[10].loaded_rows, report[10].rejected_rows) == (10, 1, 1)
+
+
+def test_latest_trades_stay_in_ranges(spark):
+    ledger = spark.range(1000).selectExpr("id % 500 trade_id", "timestamp'2024-01-01' received_at", "'A' symbol")
+    latest = latest_trade_versions(ledger, in_order=True)
+    parts = latest.groupBy(F.spark_partition_id()).agg(F.min("trade_id").alias("a"), F.max("trade_id").alias("z")).orderBy("a").collect()
+    assert latest.count() == 500 and all(x.z < y.a for x, y in zip(parts, parts[1:], strict=False))
+
+
+def test_changed_trades_are_sorted_only_after_they_moved(spark):
+    trades = spark.range(3).selectExpr("id trade_id", "id % 2 account_id", "timestamp'2024-01-01' received_at", "'A' symbol")
+    plan = planned(gains._latest(trades, "account_id", "trade_id"))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
