@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 from realgains.config import ACCOUNT_KEYS, BE_MARKER, STRICT_RULE, PeriodRule
 from realgains.functions.columns import BUCKET_VALUE_TYPE, MATCH_TYPE, cents, is_before, normalized_symbol, trade_value
 from realgains.operators.ledger import latest_trade_versions, sell_trades
+from realgains.sources.sinks import save
 
 FAR_DAY = "9999-12-31"
+#: Columns of the ledger that running totals use, besides the keys.
+SELL_COLUMNS = ["trade_id", "received_at", "symbol", "trade_type", "trade_date", "quantity", "price"]
 
 
 def running_totals(
@@ -43,7 +46,8 @@ def running_totals(
     without a date sort after all dated sells. A trade delivered more than
     once counts once, in its latest version.
     """
-    sells = sell_trades(latest_trade_versions(ledger)).select(
+    needed = ledger.select(*keys, *SELL_COLUMNS)  # all columns given are moved to find the latest version
+    sells = sell_trades(latest_trade_versions(needed)).select(
         *keys,
         normalized_symbol("symbol", marker).alias("symbol"),
         "trade_id",
@@ -163,7 +167,7 @@ def match_by_sell_subsets(
     ``after_sell_value``; ``before_pnl`` and ``after_pnl`` (P&L split in
     proportion to sell value, cents, summing to the stated P&L).
     """
-    totals = running_totals(ledger, rule, keys, marker)
+    totals = save(running_totals(ledger, rule, keys, marker), "sell-totals")  # read several times below
     lines = statements.dropDuplicates(["line_id"])
     amounts = lines.select("line_id", *keys, "symbol", F.col("sell_value").cast(MATCH_TYPE).alias("_amount"))
     at_ends = _end_runs(amounts, totals, keys)
@@ -189,8 +193,9 @@ def sell_run_coverage(
     its running total, one equality join per line and starting sell.
     """
     sym = [*keys, "symbol"]
-    valued = latest_trade_versions(ledger).where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    totals = running_totals(valued, keys=keys, marker=marker)
+    latest = latest_trade_versions(ledger.select(*keys, *SELL_COLUMNS))
+    valued = latest.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    totals = save(running_totals(valued, keys=keys, marker=marker), "sell-totals")  # read several times below
     lines = statements.dropDuplicates(["line_id"]).select("line_id", *sym, F.col("sell_value").cast(MATCH_TYPE).alias("_amount"))
     starts = totals.select(
         *sym, F.col("position").alias("_first"), (F.col("upto") - F.col("value")).cast(MATCH_TYPE).alias("_from")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from realgains import queries as q
 from realgains.plans.subsets import match_by_sell_subsets
+from tests.helpers import planned
 from tests.test_rules import ledger_df, statements_df
 
 CUT = dt.date(2024, 7, 23)
@@ -118,3 +119,7 @@ def test_matches_brute_force_on_tables(spark, sf001):
     trades = pq.read_table(f"{sf001}/tradebook.parquet").to_pylist()
     lines = {r["line_id"]: r for r in pq.read_table(f"{sf001}/pnl_statement.parquet").to_pylist()}
     check(spark, q.tradebook(spark, sf001), q.statements(spark, sf001), trades, list(lines.values()))
+
+
+def test_running_totals_are_computed_once(spark, sf001):
+    assert "Window" not in planned(q.match_by_sell_subsets(spark, sf001))
