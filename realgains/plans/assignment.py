@@ -20,18 +20,27 @@ from realgains.config import ACCOUNT_KEYS, STRICT_RULE, PeriodRule
 from realgains.functions.columns import MATCH_TYPE, TAX_TYPE
 from realgains.operators.ledger import latest_trade_versions
 from realgains.operators.securities import with_security
-from realgains.plans.subsets import FAR_DAY, running_totals
+from realgains.plans.subsets import FAR_DAY, SELL_COLUMNS, running_totals
+from realgains.sources.sinks import save
 
+#: Lines dealt with in one call; a security has few, and a call for each would take longer than the dealing.
+LOT_LINES = 5_000
 
-def deal_runs(runs: pd.DataFrame) -> pd.DataFrame:
+
+def deal_runs(runs: pd.DataFrame, security: Sequence[str] = ()) -> pd.DataFrame:
     """Lines choose in turn, the greatest amount first: the earliest and then shortest run of which no sell is taken.
 
-    ``runs`` are the matching runs of one account's security (``line_id``, ``amount``, ``first``, ``last``).
+    ``runs`` are matching runs (``line_id``, ``amount``, ``first``, ``last``) of one account's security, or of several
+    told apart by the columns ``security``.
     """
-    order = runs.sort_values(["amount", "line_id", "first", "last"], ascending=[False, True, True, True])
+    by = list(security)
+    order = runs.sort_values([*by, "amount", "line_id", "first", "last"], ascending=[True] * len(by) + [False, True, True, True])
+    other = (order[by] != order[by].shift()).any(axis=1)
     starts, ends, chosen = [], [], []  # taken runs in order of their place; they never overlap
     done = None
-    for line, first, last in order[["line_id", "first", "last"]].itertuples(index=False, name=None):
+    for new, line, first, last in zip(other, order["line_id"], order["first"], order["last"], strict=True):
+        if new:
+            starts, ends, done = [], [], None
         if line == done:
             continue
         at = bisect_left(ends, first)  # the first taken run that does not end before this one starts
@@ -54,8 +63,9 @@ def assign_sells_to_lines(
     amounts at the cut-off.
     """
     sym = [*keys, "symbol"]
-    valued = latest_trade_versions(ledger).where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    totals = running_totals(with_security(valued, identities), rule, keys, marker="")
+    latest = latest_trade_versions(ledger.select(*keys, *SELL_COLUMNS))
+    valued = latest.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    totals = save(running_totals(with_security(valued, identities), rule, keys, marker=""), "sell-totals")  # read several times below
     lines = with_security(statements.dropDuplicates(["line_id"]), identities).withColumn("_amount", F.col("sell_value").cast(MATCH_TYPE))
     starts = totals.select(*sym, F.col("position").alias("first"), (F.col("upto") - F.col("value")).cast(MATCH_TYPE).alias("_from"))
     ends = totals.select(*sym, F.col("position").alias("last"), F.col("upto").alias("_to"))
@@ -63,7 +73,9 @@ def assign_sells_to_lines(
     runs = wanted.join(ends, [*sym, "_to"]).where(F.col("last") >= F.col("first"))
     offered = runs.select(*sym, "line_id", "first", "last", F.col("_amount").alias("amount"))
     schema = T.StructType([lines.schema["line_id"], T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
-    chosen = offered.groupBy(*sym).applyInPandas(deal_runs, schema)
+    lots = 1 + lines.count() // LOT_LINES
+    lot = F.pmod(F.xxhash64(*sym), F.lit(lots)).alias("lot")
+    chosen = offered.groupBy(lot).applyInPandas(lambda runs: deal_runs(runs, sym), schema)
 
     day = F.nullif("_day", F.lit(FAR_DAY).cast("date"))
     first = totals.select(*sym, F.col("position").alias("first"), day.alias("first_date"), (F.col("upto_before") - F.col("before_value")).alias("_before"))

@@ -228,3 +228,11 @@ def test_unrealized_gains(spark, request, tables):
                 want[source, lot_id] = (account, security, day, units, cost, order[0], price, value, gain, term)
     got = {(r.lot_source, r.lot_id): tuple(r)[2:] for r in q.unrealized_gains(spark, data_dir).collect()}
     assert got == want and want
+
+
+def test_lines_of_several_securities_choose_apart():
+    runs = pd.DataFrame(
+        [("B", 1, 10, 0, 3), ("A", 2, 20, 2, 6), ("A", 3, 10, 0, 2), ("B", 4, 5, 3, 4), ("B", 4, 5, 4, 4)],
+        columns=["symbol", "line_id", "amount", "first", "last"],
+    )
+    assert deal_runs(runs, ["symbol"]).values.tolist() == [[2, 2, 6], [1, 0, 3], [4, 4, 4]]
