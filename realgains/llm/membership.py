@@ -37,6 +37,21 @@ def bit_map(keys: DataFrame, column: str) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(full)
 
 
+def likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose hash in ``column`` (long) may be one of ``keys``: all that are, and few others.
+
+    Only built-in functions: the map is a small table that goes to every task, so
+    rows are set aside where they are read. No row comes twice.
+    """
+    place = F.col(column).bitwiseAND(F.lit(BITS - 1)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    placed = keys.select(part.alias("__part"), bit.alias("__bit")).repartition("__part")
+    maps = placed.groupBy("__part").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(maps), part == F.col("__part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return found.select(*rows.columns)
+
+
 def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash (unsigned 64-bit) may be a key of the map; never false for one that is."""
     place = hashes & np.uint64(BITS - 1)

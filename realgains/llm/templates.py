@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from realgains.llm.membership import likely
 from realgains.llm.quality import bind
 from realgains.llm.tables import documents, save
 
@@ -54,6 +55,14 @@ def split_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def at_places(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at distinct ``places``; most others are set aside where they are read, not moved.
+
+    The second join is no semi-join, as Spark would do that first and move all lines.
+    """
+    return likely(lines, places, "place").join(places, "place")
+
+
 def text_marks(docs: DataFrame) -> DataFrame:
     """The marks of each text: hashes of the two words that begin or end a line, a long line being chosen more often."""
 
@@ -115,10 +124,10 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 20) -> DataFram
     lines = split_lines(docs)
     slim = save(lines.drop("masked"), "lines")
     several = slim.groupBy("place", "n_words").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.count("*").alias("n"))
-    busy = save(several.where((F.col("a") != F.col("b")) & (F.col("n") >= needed(least_documents))).select("place"), "busy-places")
-    shared = save(slim.join(busy, "place", "left_semi").drop("line_no", "place").distinct(), "shared-lines")
+    busy = save(several.where((F.col("a") != F.col("b")) & (F.col("n") >= needed(least_documents))).select("place").distinct(), "busy-places")
+    shared = save(at_places(slim, busy).drop("line_no", "place").distinct(), "shared-lines")
     texts = shared.groupBy("line").agg(F.count("*").alias("texts"))
-    distinct = lines.join(busy, "place", "left_semi").select("line", "place", "n_words", "masked").dropDuplicates(["line"])
+    distinct = at_places(lines, busy).select("line", "place", "n_words", "masked").dropDuplicates(["line"])
     templates = save(generalise(distinct.join(texts, "line"), least_documents), "templates")
     placed = shared.join(templates, "line").select("text_hash", "template", "n_words").distinct()
     marks = text_marks(docs).join(save(placed.select("text_hash").distinct(), "texts-with-templates"), "text_hash", "left_semi").dropDuplicates(["text_hash"])

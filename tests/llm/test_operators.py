@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from realgains.llm import exact, language_model, mixing, packing, passages, pseudonyms, quality, simhash, templates, token_files
 from realgains.llm.exchange import SHARD_KEYS
+from realgains.llm.membership import likely
 from realgains.llm.suffix_sort import deep_shallow_sort
 from realgains.llm.tokens import default_tokenizer
 
@@ -215,6 +216,20 @@ def test_templates_at_one_place_do_not_hide_each_other(spark):
     assert all(cleaned(spark, first + second))
 
 
+def test_lines_at_other_places_are_not_moved(spark):
+    lines = spark.range(50000).select("id", F.xxhash64("id").alias("place"))
+    places = lines.where("id % 1000 = 0").select("place")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = templates.at_places(lines, places)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in found.collect()) == list(range(0, 50000, 1000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < plan.index("hashpartitioning(place") < plan.index("BroadcastHashJoin")
+    assert likely(lines, places, "place").count() < 60
+
+
 def test_token_files_and_packing(docs, ids, scratch):
     token_files.write_token_files(docs, default_tokenizer(), f"{scratch}/t")
     rows = {r.doc_id: r for r in token_files.read_token_files(docs.sparkSession, f"{scratch}/t").collect()}
