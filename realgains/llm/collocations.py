@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from realgains.llm.membership import bit_map, passes
 from realgains.llm.tables import documents, save, slices
 
-#: Text of one shard.
-SHARD_BYTES = 10 << 20
+#: Text of one shard. A task takes up to 17 times as much memory to index it.
+SHARD_BYTES = 3 << 20
 #: Letters A-Z are lower-cased, tabs count as spaces, and each sign that ends a piece becomes a full stop.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 NO_LANGUAGE = "und"
@@ -83,7 +83,8 @@ def count_hashes(docs: DataFrame) -> DataFrame:
             counts = np.concatenate([np.bincount(ids, minlength=len(hashes))[1:], n])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
-    return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    # Few hashes of a task come from two of its shards, so they are only added up once they are with their key.
+    return docs.mapInArrow(count, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def shard_phrases(ids: np.ndarray, wanted: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,7 +111,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     The empty phrase, of 0 words, counts all words of the language.
     """
-    frequent = bit_map(save(count_hashes(docs).where(F.col("n") >= least).select("hash"), "frequent-pairs"), "hash")
+    frequent = bit_map(count_hashes(docs).where(F.col("n") >= least), "hash")
 
     def enumerate_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from realgains.llm.collocations import collocations
+from realgains.llm.collocations import collocations, count_hashes
 from realgains.llm.spelling import count_words, group_spellings, near_words
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string, word string, hash string"
@@ -55,6 +55,13 @@ def test_collocations(spark):
     assert got == best_phrases(rows, 5, 40) and len(got) == 120
 
 
+def test_tasks_that_read_texts_keep_no_table_of_hashes(spark):
+    counted = count_hashes(spark.createDataFrame([("en", "a b a b"), ("en", "a b")], "lang string, text string"))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange") < plan.index("MapInArrow")
+    assert sorted(r.n for r in counted.collect()) == [1, 3, 3, 3]
+
+
 def test_spelling_groups(spark):
     rows = made_up_rows()
     count = Counter(w for _, text, *_ in rows for w in re.findall("[a-zÀ-ÿ]+", lower(text)))
